@@ -102,19 +102,22 @@ def horizon_average_job(spark: SparkSession, root: str, season: str | None = Non
     return horizon_average(stand_in_predictions(spark, root, season), start_event, end_event)
 
 
-def pools_for_horizons(snap: DataFrame, predictions: DataFrame, horizons: DataFrame) -> DataFrame:
+def pools_for_horizons(snap: DataFrame, predictions: DataFrame, horizons: DataFrame,
+                       keep_empty: bool = False) -> DataFrame:
     """One pool per distinct horizon (``start_event, end_event``), built in one pass.
 
     Each horizon is expanded to its gameweeks and equi-joined with the
     predictions, so the work is proportional to the rows in range rather than
     to horizons times predictions.  Every (horizon, player) pair is returned,
     which is the pool's definition; the horizon table is deduplicated and its
-    size checked before it is broadcast.
+    size checked before it is broadcast.  With ``keep_empty`` a reversed
+    horizon is kept and every player scores 0 in it.
     """
-    horizons = horizons.where(F.col("start_event") <= F.col("end_event")).select(
-        "start_event", "end_event").distinct()
+    horizons = horizons.select("start_event", "end_event").distinct()
+    if not keep_empty:
+        horizons = horizons.where(F.col("start_event") <= F.col("end_event"))
     n_h = horizons.count()
-    expanded = horizons.select("start_event", "end_event",
+    expanded = horizons.where(F.col("start_event") <= F.col("end_event")).select("start_event", "end_event",
                                F.explode(F.sequence("start_event", "end_event")).alias("event"))
     preds = predictions.select("element", "event", "predicted_total_points")
     joined = preds.join(F.broadcast(expanded) if n_h * 40 <= BROADCAST_ROWS else expanded, "event")
