@@ -141,3 +141,14 @@ def rolling_form(spark: SparkSession, root: str) -> DataFrame:
     """Each player's form before every played match."""
     hist = P.played_history(spark, root)
     return with_rolling_form(hist).select("season", "element", "fixture", *S.FORM_COLUMNS)
+
+
+def approx_points_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of points per appearance, per season and position."""
+    hist = P.played_history(spark, root).where(F.col("minutes") > 0)
+    attrs = P.latest_snapshots(spark, root, strict=False, columns=["element_type"])
+    rows = hist.join(attrs, ["season", "element"])
+    return rows.groupBy("season", "element_type").agg(
+        F.count("*").alias("n_rows"),
+        F.percentile_approx("total_points", 0.5, accuracy).cast("bigint").alias("p50"),
+        F.percentile_approx("total_points", 0.9, accuracy).cast("bigint").alias("p90"))
