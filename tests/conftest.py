@@ -9,12 +9,12 @@ from gaffer.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gaffer-test-")
+    # Tests run on one machine, so the shared folder is a fresh local one.
     s = build_session(master="local[4]", app_name="gaffer-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g",
+                             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                              "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
