@@ -26,12 +26,14 @@ def reject_reason(body: str = "body", arrays: tuple[str, ...] = ("history", "fix
                   number_flag: str | None = "checked_ok"):
     """Why a summary cannot be used, or NULL when it can (first reason wins)."""
     shape = F.lit(True)
+    none_present = F.lit(True)
     for a in arrays:
         shape = shape & F.col(f"p.{a}").isNotNull()
+        none_present = none_present & F.col(f"p.{a}").isNull()
     parses = F.json_object_keys(F.col(body)).isNotNull()
     reason = (F.when(F.col(body).isNull(), "null")
                .when(~parses, "unparsable")
-               .when(F.col("p.detail").isNotNull() & ~shape, "error_body")
+               .when(F.col("p.detail").isNotNull() & none_present, "error_body")
                .when(~shape, "bad_shape"))
     if number_flag:
         reason = reason.when(~F.col(number_flag), "bad_number")
