@@ -66,8 +66,10 @@ def scan_fixtures(spark: SparkSession, root: str, season: str | None = None) ->
 
 def fixture_results(spark: SparkSession, root: str) -> DataFrame:
     """Final score of every played match, assembled from all players' histories."""
-    df = P.summaries(spark, root).where("valid")
-    items = df.select("season", F.explode("p.history").alias("h"))
+    df = P.summaries(spark, root)
+    # Exploding NULL for unusable rows drops them without a separate filter,
+    # so each body is parsed once.
+    items = df.select("season", F.explode(F.when(F.col("valid"), F.col("p.history"))).alias("h"))
     h = lambda f, t: F.col(f"h.{f}").try_cast(t)
     items = items.select(
         "season", h("fixture", "bigint").alias("fixture"), h("round", "bigint").alias("event"),
@@ -84,8 +86,8 @@ def fixture_results(spark: SparkSession, root: str) -> DataFrame:
 def blank_double_gameweeks(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
     """Matches per club and gameweek 1-38 (0 = blank, 2 = double), newest schedule per match."""
     season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
-    df = P.summaries(spark, root).where((F.col("season") == season) & F.col("valid"))
-    items = df.select("fetched_at", F.explode("p.fixtures").alias("x")).select(
+    df = P.summaries(spark, root).where(F.col("season") == season)
+    items = df.select("fetched_at", F.explode(F.when(F.col("valid"), F.col("p.fixtures"))).alias("x")).select(
         "fetched_at", F.col("x.id").try_cast("bigint").alias("id"),
         F.col("x.event").try_cast("bigint").alias("event"),
         F.col("x.team_h").try_cast("bigint").alias("team_h"),

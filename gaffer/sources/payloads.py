@@ -98,8 +98,11 @@ def valid_bootstrap(spark: SparkSession, root: str, strict: bool = False) -> Dat
     ingestion does.  Copies share ``fetched_at``, so that key removes them.
     """
     df = parse_bootstrap(read_table(spark, root, "bootstrap_payloads"))
+    # Deduplicate first and test afterwards: a filter placed before the
+    # aggregate would be pushed into the scan and parse every body again.
+    once = df.select("fetched_at", "landed_at", "season", "p", "valid", "numbers_ok").dropDuplicates(["fetched_at"])
     cond = F.col("valid") & F.col("numbers_ok") if strict else F.col("valid")
-    return df.where(cond).select("fetched_at", "landed_at", "season", "p").dropDuplicates(["fetched_at"])
+    return once.where(cond).select("fetched_at", "landed_at", "season", "p")
 
 
 def snapshot_columns(e: Column, fetched_at: Column, current_event: Column, blocked=None) -> list[Column]:
@@ -176,15 +179,20 @@ def summaries(spark: SparkSession, root: str) -> DataFrame:
     return parse_summaries(read_table(spark, root, "summary_payloads"))
 
 
-def newest_per_element(df: DataFrame, cols: list[str]) -> DataFrame:
+def newest_per_element(df: DataFrame, cols: list[str], among: str | None = None) -> DataFrame:
     """Per season and element, ``cols`` of the row with the greatest ``fetched_at``.
 
+    With ``among`` (a boolean column) only rows where it holds compete; keys
+    with no such row are dropped.  The test is folded into the ordering of a
+    single partial ``max_by`` rather than a filter, so each payload is parsed
+    once and a hot player's many fetches never pile up in one task.
     Rows sharing (element, fetched_at) are copies, so the choice is unique.
-    A partial ``max_by`` keeps a hot player's many fetches from piling up in
-    one task before the shuffle.
     """
-    agg = df.groupBy("season", "element").agg(
-        F.max_by(F.struct(*cols), F.col("fetched_at")).alias("s"))
+    order = F.col("fetched_at") if among is None else F.struct(F.col(among), F.col("fetched_at"))
+    keep = list(cols) + ([among] if among and among not in cols else [])
+    agg = df.groupBy("season", "element").agg(F.max_by(F.struct(*keep), order).alias("s"))
+    if among is not None:
+        agg = agg.where(F.col("s")[among])
     return agg.select("season", "element", *[F.col("s")[c].alias(c) for c in cols])
 
 
@@ -230,8 +238,8 @@ def newest_valid_summaries(spark: SparkSession, root: str, season: str | None =
     df = summaries(spark, root)
     if season:
         df = df.where(F.col("season") == season)
-    cond = F.col("valid") if require == "valid" else (F.col("valid") & F.col(require))
-    return newest_per_element(df.where(cond), ["fetched_at", "landed_at", "p"])
+    ok = F.col("valid") if require == "valid" else (F.col("valid") & F.col(require))
+    return newest_per_element(df.withColumn("_ok", ok), ["fetched_at", "landed_at", "p"], among="_ok")
 
 
 def played_history(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
@@ -258,16 +266,18 @@ def pick_columns(x: Column, fields=("element", "position", "multiplier", "is_cap
 
 def newest_public_squads(spark: SparkSession, root: str) -> DataFrame:
     """Per entry, the newest public squad payload: ``entry, event, fetched_at, p``."""
-    df = parse_public_picks(read_table(spark, root, "public_picks")).where("valid")
-    agg = df.groupBy("entry").agg(F.max_by(F.struct("event", "fetched_at", "p"), F.col("fetched_at")).alias("s"))
-    return agg.select("entry", "s.event", "s.fetched_at", "s.p")
+    df = parse_public_picks(read_table(spark, root, "public_picks"))
+    agg = df.groupBy("entry").agg(F.max_by(F.struct("event", "fetched_at", "p", "valid"),
+                                           F.struct("valid", "fetched_at")).alias("s"))
+    return agg.where("s.valid").select("entry", "s.event", "s.fetched_at", "s.p")
 
 
 def public_squads_by_event(spark: SparkSession, root: str) -> DataFrame:
     """Per entry and gameweek, the newest public squad payload."""
-    df = parse_public_picks(read_table(spark, root, "public_picks")).where("valid")
-    agg = df.groupBy("entry", "event").agg(F.max_by(F.struct("fetched_at", "p"), F.col("fetched_at")).alias("s"))
-    return agg.select("entry", "event", "s.fetched_at", "s.p")
+    df = parse_public_picks(read_table(spark, root, "public_picks"))
+    agg = df.groupBy("entry", "event").agg(F.max_by(F.struct("fetched_at", "p", "valid"),
+                                                    F.struct("valid", "fetched_at")).alias("s"))
+    return agg.where("s.valid").select("entry", "event", "s.fetched_at", "s.p")
 
 
 def current_public_picks(spark: SparkSession, root: str) -> DataFrame:
@@ -279,9 +289,10 @@ def current_public_picks(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_private_squads(spark: SparkSession, root: str) -> DataFrame:
     """Per entry, the newest logged-in squad payload with a picks array and transfers."""
-    df = parse_private_picks(read_table(spark, root, "private_picks")).where("valid")
-    agg = df.groupBy("entry").agg(F.max_by(F.struct("fetched_at", "p"), F.col("fetched_at")).alias("s"))
-    return agg.select("entry", "s.fetched_at", "s.p")
+    df = parse_private_picks(read_table(spark, root, "private_picks"))
+    agg = df.groupBy("entry").agg(F.max_by(F.struct("fetched_at", "p", "valid"),
+                                           F.struct("valid", "fetched_at")).alias("s"))
+    return agg.where("s.valid").select("entry", "s.fetched_at", "s.p")
 
 
 def current_private_picks(spark: SparkSession, root: str) -> DataFrame:
