@@ -147,3 +147,51 @@ def transfer_trends(spark: SparkSession, root: str) -> DataFrame:
         "season", "event", F.col("e.id").try_cast("bigint").alias("element"),
         tin.alias("transfers_in_event"), tout.alias("transfers_out_event"), (tin - tout).alias("net"),
         F.col("e.selected_by_percent").try_cast("double").alias("selected_by_percent"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views;
+# tests compare the queries above with it.
+_USABLE_BOOTSTRAP_SQL = """
+  SELECT fetched_at, any_value(season) AS season, any_value(body) AS body
+  FROM bootstrap_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.events') = 'ARRAY' AND json_type(body, '$.elements') = 'ARRAY'
+  GROUP BY fetched_at
+"""
+
+CURRENT_EVENT_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+parsed AS (
+  SELECT fetched_at, season,
+         from_json(json_extract(body, '$.events'), '[{{"id":"BIGINT","is_current":"BOOLEAN"}}]') AS events
+  FROM usable
+)
+SELECT fetched_at, season,
+       coalesce((list_filter(events, lambda e: coalesce(e.is_current, false)))[-1].id, 0) AS current_event
+FROM parsed
+"""
+
+SCAN_CALENDAR_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+parsed AS (
+  SELECT fetched_at,
+         from_json(json_extract(body, '$.events'),
+                   '[{{"id":"BIGINT","is_current":"BOOLEAN","is_next":"BOOLEAN","deadline_time":"VARCHAR"}}]') AS events
+  FROM usable
+),
+items AS (
+  SELECT fetched_at, unnest(events) AS e, generate_subscripts(events, 1) AS pos FROM parsed
+)
+SELECT fetched_at, e.id AS event_id, CAST(pos - 1 AS BIGINT) AS position, e.is_current, e.is_next,
+       CAST(e.deadline_time AS TIMESTAMPTZ) AS deadline_time
+FROM items
+"""
+
+LIST_PLAYER_IDS_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+parsed AS (
+  SELECT fetched_at, season, from_json(json_extract(body, '$.elements'), '[{{"id":"BIGINT"}}]') AS elements
+  FROM usable
+)
+SELECT fetched_at, season, e.id AS element FROM (SELECT fetched_at, season, unnest(elements) AS e FROM parsed)
+"""
