@@ -102,11 +102,6 @@ def player_identity_across_seasons(spark: SparkSession, root: str) -> DataFrame:
                       F.count("*").over(w).alias("n_seasons"))
 
 
-def _consecutive(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("season", "element").orderBy("fetched_at")
-    return rows, w
-
-
 def player_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every price change of a player between consecutive snapshots of a season."""
     rows = _season_rows(spark, root, True, ["now_cost"])
@@ -195,3 +190,17 @@ parsed AS (
 )
 SELECT fetched_at, season, e.id AS element FROM (SELECT fetched_at, season, unnest(elements) AS e FROM parsed)
 """
+
+DEADLINE_SOON_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+parsed AS (
+  SELECT fetched_at,
+         from_json(json_extract(body, '$.events'), '[{{"id":"BIGINT","is_next":"BOOLEAN","deadline_time":"VARCHAR"}}]') AS events
+  FROM usable
+),
+nxt AS (SELECT fetched_at, (list_filter(events, lambda e: coalesce(e.is_next, false)))[1] AS nx FROM parsed)
+SELECT fetched_at, nx.id AS next_event,
+       CASE WHEN nx IS NULL THEN NULL
+            ELSE CAST(nx.deadline_time AS TIMESTAMPTZ) < fetched_at + INTERVAL 24 HOURS END AS deadline_soon
+FROM nxt
+"""

@@ -36,11 +36,6 @@ def converts(text: Column, sql_type: str) -> Column:
     return text.isNull() | _try_cast(text, sql_type).isNotNull()
 
 
-def latest_season(df: DataFrame) -> Column:
-    """The latest season label present in ``df`` (labels sort as text)."""
-    return F.max("season")
-
-
 def resolve_season(df: DataFrame, season: str | None) -> str:
     """The given season, or the latest one present.
 
