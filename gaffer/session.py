@@ -35,17 +35,19 @@ def build_session(master: str | None = None, app_name: str = "gaffer",
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    apply_conf(spark)
+    apply_conf(spark, {k: v for k, v in conf.items() if k in DEFAULT_CONF})
     return spark
 
 
-def apply_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings jobs depend on (time zone above all)."""
-    for k, v in DEFAULT_CONF.items():
-        try:
+# Settings results depend on, pinned on any session the jobs are given.
+REQUIRED_CONF = {"spark.sql.session.timeZone": "UTC"}
+
+
+def apply_conf(spark: SparkSession, conf: dict | None = None) -> None:
+    """Pin settings on a session: by default only those results depend on (UTC)."""
+    for k, v in (conf or REQUIRED_CONF).items():
+        if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
-        except Exception:  # static settings cannot change at runtime
-            pass
 
 
 def shared_dir(spark: SparkSession) -> str:

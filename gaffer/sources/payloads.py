@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaffer import schemas as S
-from gaffer.session import table_path
+from gaffer.session import apply_conf, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed Parquet table below ``root``."""
+    """One landed Parquet table below ``root``.
+
+    Pins the session settings the jobs rely on first: calendar days and
+    kickoff hours are UTC whatever the caller's session says.
+    """
+    apply_conf(spark)
     return spark.read.parquet(table_path(root, name))
 
 
