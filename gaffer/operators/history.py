@@ -156,3 +156,24 @@ def approx_points_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
         F.count("*").alias("n_rows"),
         F.percentile_approx("total_points", 0.5, accuracy).cast("bigint").alias("p50"),
         F.percentile_approx("total_points", 0.9, accuracy).cast("bigint").alias("p90"))
+
+
+def fixture_run_difficulty(spark: SparkSession, root: str, n: int = 5, season: str | None = None) -> DataFrame:
+    """Each club's next ``n`` scheduled matches: mean difficulty and opponents, in order.
+
+    Matches come from the newest usable summaries of the season; a match is
+    seen from a club's side (``is_home`` tells which side the player is on),
+    so each club-match pair counts once however many of its players list it.
+    """
+    season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
+    newest = P.newest_valid_summaries(spark, root, season)
+    fx = P.fixture_rows(newest).where(F.col("event").isNotNull())
+    side = fx.select(
+        F.when(F.col("is_home"), F.col("team_h")).otherwise(F.col("team_a")).alias("team"),
+        F.when(F.col("is_home"), F.col("team_a")).otherwise(F.col("team_h")).alias("opponent"),
+        "id", "event", "kickoff_time", "difficulty").dropDuplicates(["team", "id"])
+    w = Window.partitionBy("team").orderBy("event", "kickoff_time", "id")
+    nxt = side.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    return nxt.groupBy("team").agg(
+        F.count("*").alias("n_fixtures"), F.avg("difficulty").alias("mean_difficulty"),
+        F.transform(F.array_sort(F.collect_list(F.struct("_r", "opponent"))), lambda x: x["opponent"]).alias("opponents"))
