@@ -53,6 +53,7 @@ def training_rows(features: DataFrame, min_minutes: float = MIN_MINUTES) -> Data
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows: matches after averaging 45+ minutes, with ids and outcomes dropped."""
     return training_rows(train_features(spark, root))
 
 
@@ -92,6 +93,7 @@ def future_rows_of(features: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def future_rows(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
+    """Scoring rows for gameweeks after the current one."""
     season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
     return future_rows_of(predict_features(spark, root, season), current_gameweek(spark, root, season)).select(
         *PREDICT_COLUMNS)

@@ -84,6 +84,7 @@ def rank_pool(pool: DataFrame) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, root: str, season: str | None = None,
                     start_event: int = 5, end_event: int = 8) -> DataFrame:
+    """The candidate pool with a rank by expected points, best first."""
     return rank_pool(candidate_pool(spark, root, season, start_event, end_event))
 
 
@@ -98,6 +99,7 @@ def top_candidates_per_position(spark: SparkSession, root: str, k: int = 10, sea
 
 def horizon_average_job(spark: SparkSession, root: str, season: str | None = None,
                         start_event: int = 5, end_event: int = 8) -> DataFrame:
+    """Stand-in predicted points per player over a gameweek range, divided by its length."""
     season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
     return horizon_average(stand_in_predictions(spark, root, season), start_event, end_event)
 
