@@ -97,7 +97,14 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="gaffer-pkg-")
+    shared = shared_dir(spark)
+    local_shared = shared.startswith("file:") or "://" not in shared
+    if local_shared:
+        out_dir = os.path.join(shared.replace("file://", "").replace("file:", ""), f"package-{uuid.uuid4().hex[:8]}")
+        os.makedirs(out_dir, exist_ok=True)
+    else:
+        # The archive is only read by the driver, which serves it to executors.
+        out_dir = tempfile.mkdtemp(prefix="gaffer-pkg-")
     archive = os.path.join(out_dir, "gaffer.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
