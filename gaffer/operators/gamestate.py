@@ -144,7 +144,7 @@ def transfer_trends(spark: SparkSession, root: str) -> DataFrame:
         F.col("e.selected_by_percent").try_cast("double").alias("selected_by_percent"))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views;
+# Checking SQL (DuckDB dialect) over the landed tables registered as views;
 # tests compare the queries above with it.
 _USABLE_BOOTSTRAP_SQL = """
   SELECT fetched_at, any_value(season) AS season, any_value(body) AS body

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests.
+"""Independent plain-Python implementations used by the tests.
 
 They read the landed tables with pyarrow and parse bodies with ``json``, one
 row at a time, so they share no code with the Spark jobs they check.

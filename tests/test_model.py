@@ -1,4 +1,4 @@
-"""Features and the Lasso fit against NumPy references."""
+"""Features and the Lasso fit against NumPy computations."""
 
 import numpy as np
 import pytest

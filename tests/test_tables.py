@@ -1,4 +1,4 @@
-"""Pools, squads, requests and history against plain-Python references."""
+"""Pools, squads, requests and history against plain-Python computations."""
 
 from collections import Counter
 from datetime import datetime
