@@ -177,3 +177,45 @@ def fixture_run_difficulty(spark: SparkSession, root: str, n: int = 5, season: s
     return nxt.groupBy("team").agg(
         F.count("*").alias("n_fixtures"), F.avg("difficulty").alias("mean_difficulty"),
         F.transform(F.array_sort(F.collect_list(F.struct("_r", "opponent"))), lambda x: x["opponent"]).alias("opponents"))
+
+
+# Checking SQL (DuckDB dialect) over the landed tables registered as views;
+# tests compare the queries above with it.
+_SUMMARY_OBJECT_SQL = """json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.history') = 'ARRAY' AND json_type(body, '$.fixtures') = 'ARRAY'"""
+
+SCAN_FIXTURES_SQL = f"""
+WITH latest AS (SELECT max(season) AS s FROM summary_payloads),
+newest AS (
+  SELECT element, arg_max(body, fetched_at) AS body
+  FROM summary_payloads, latest WHERE season = latest.s GROUP BY element
+),
+items AS (
+  SELECT element,
+         unnest(from_json(json_extract(body, '$.fixtures'),
+           '[{{"id":"BIGINT","code":"BIGINT","team_h":"BIGINT","team_h_score":"BIGINT","team_a":"BIGINT",
+              "team_a_score":"BIGINT","event":"BIGINT","finished":"BOOLEAN","minutes":"BIGINT",
+              "provisional_start_time":"BOOLEAN","kickoff_time":"VARCHAR","event_name":"VARCHAR",
+              "is_home":"BOOLEAN","difficulty":"BIGINT"}}]')) AS x
+  FROM newest WHERE body IS NOT NULL AND {_SUMMARY_OBJECT_SQL}
+)
+SELECT (SELECT s FROM latest) AS season, element, x.id, x.code, x.team_h, x.team_h_score, x.team_a,
+       x.team_a_score, x.event, x.finished, x.minutes, x.provisional_start_time,
+       CAST(x.kickoff_time AS TIMESTAMPTZ) AS kickoff_time, x.event_name, x.is_home, x.difficulty
+FROM items
+"""
+
+FIXTURE_RESULTS_SQL = f"""
+WITH items AS (
+  SELECT season,
+         unnest(from_json(json_extract(body, '$.history'),
+           '[{{"fixture":"BIGINT","round":"BIGINT","kickoff_time":"VARCHAR","team_h_score":"BIGINT",
+              "team_a_score":"BIGINT","was_home":"BOOLEAN","opponent_team":"BIGINT"}}]')) AS h
+  FROM summary_payloads WHERE {_SUMMARY_OBJECT_SQL}
+)
+SELECT season, h.fixture AS fixture, max(h.round) AS event, max(CAST(h.kickoff_time AS TIMESTAMPTZ)) AS kickoff_time,
+       max(h.opponent_team) FILTER (WHERE NOT h.was_home) AS home_team,
+       max(h.opponent_team) FILTER (WHERE h.was_home) AS away_team,
+       max(h.team_h_score) AS team_h_score, max(h.team_a_score) AS team_a_score
+FROM items GROUP BY season, h.fixture
+"""

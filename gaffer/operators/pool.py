@@ -147,3 +147,35 @@ def pools_for_requests(spark: SparkSession, root: str, season: str | None = None
     snap = P.latest_snapshots(spark, root, season=season, strict=True, columns=POOL_SNAPSHOT_COLUMNS)
     preds = stand_in_predictions(spark, root, season)
     return pools_for_horizons(snap, preds, req.select("start_event", "end_event"))
+
+
+# Checking SQL (DuckDB dialect) over the landed tables registered as views;
+# tests compare the queries above with it.  Default horizon: gameweeks 5-8.
+HORIZON_AVERAGE_SQL = """
+WITH parsed AS (
+  SELECT season, element, fetched_at,
+         from_json(body, '{"history":[{"round":"VARCHAR","minutes":"VARCHAR","total_points":"VARCHAR"}],
+                           "fixtures":[{"event":"VARCHAR"}]}') AS p
+  FROM summary_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.history') = 'ARRAY' AND json_type(body, '$.fixtures') = 'ARRAY'
+),
+newest AS (
+  SELECT element, arg_max(p, fetched_at) AS p
+  FROM parsed WHERE season = (SELECT max(season) FROM summary_payloads)
+  GROUP BY element
+),
+scored AS (
+  SELECT element, p,
+         coalesce(list_avg(list_transform(list_filter(p.history, lambda h: TRY_CAST(h.minutes AS BIGINT) > 0),
+                                          lambda h: TRY_CAST(h.total_points AS DOUBLE))), 0.0) AS score
+  FROM newest
+),
+items AS (
+  SELECT element, score,
+         unnest(list_concat(list_transform(p.history, lambda h: TRY_CAST(h.round AS BIGINT)),
+                            list_transform(p.fixtures, lambda x: TRY_CAST(x.event AS BIGINT)))) AS event
+  FROM scored
+)
+SELECT element, sum(score) / 4.0 AS average_points FROM items WHERE event BETWEEN 5 AND 8 GROUP BY element
+"""
