@@ -219,3 +219,39 @@ SELECT season, h.fixture AS fixture, max(h.round) AS event, max(CAST(h.kickoff_t
        max(h.team_h_score) AS team_h_score, max(h.team_a_score) AS team_a_score
 FROM items GROUP BY season, h.fixture
 """
+
+GAMEWEEK_POINTS_LEADERS_SQL = f"""
+WITH newest AS (
+  SELECT season, element, arg_max(body, fetched_at) AS body
+  FROM summary_payloads WHERE {_SUMMARY_OBJECT_SQL}
+  GROUP BY season, element
+),
+items AS (
+  SELECT season, element,
+         unnest(from_json(json_extract(body, '$.history'), '[{{"round":"BIGINT","total_points":"BIGINT"}}]')) AS h
+  FROM newest
+),
+pts AS (SELECT season, h.round AS event, element, sum(h.total_points) AS points FROM items GROUP BY ALL)
+SELECT season, event,
+       CAST(row_number() OVER (PARTITION BY season, event ORDER BY points DESC, element) AS BIGINT) AS rank,
+       element, CAST(points AS BIGINT) AS points
+FROM pts
+QUALIFY rank <= 10
+"""
+
+BLANK_DOUBLE_GAMEWEEKS_SQL = f"""
+WITH latest AS (SELECT max(season) AS s FROM summary_payloads),
+items AS (
+  SELECT fetched_at,
+         unnest(from_json(json_extract(body, '$.fixtures'),
+                          '[{{"id":"BIGINT","event":"BIGINT","team_h":"BIGINT","team_a":"BIGINT"}}]')) AS x
+  FROM summary_payloads, latest WHERE season = latest.s AND {_SUMMARY_OBJECT_SQL}
+),
+kept AS (SELECT x.id AS id, arg_max(x, fetched_at) AS x FROM items GROUP BY x.id),
+sides AS (SELECT x.event AS event, unnest([x.team_h, x.team_a]) AS team FROM kept),
+clubs AS (SELECT DISTINCT team FROM sides WHERE team IS NOT NULL),
+grid AS (SELECT team, CAST(e AS BIGINT) AS event FROM clubs, range(1, 39) AS t(e)),
+counts AS (SELECT team, event, count(*) AS n FROM sides WHERE event IS NOT NULL GROUP BY ALL)
+SELECT g.team, g.event, CAST(coalesce(c.n, 0) AS BIGINT) AS n_fixtures
+FROM grid g LEFT JOIN counts c USING (team, event)
+"""
