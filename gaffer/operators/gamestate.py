@@ -204,3 +204,37 @@ SELECT fetched_at, nx.id AS next_event,
             ELSE CAST(nx.deadline_time AS TIMESTAMPTZ) < fetched_at + INTERVAL 24 HOURS END AS deadline_soon
 FROM nxt
 """
+
+TRANSFER_TRENDS_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+cur AS (
+  SELECT fetched_at, season, body,
+         coalesce((list_filter(from_json(json_extract(body, '$.events'), '[{{"id":"BIGINT","is_current":"BOOLEAN"}}]'),
+                               lambda e: coalesce(e.is_current, false)))[-1].id, 0) AS event
+  FROM usable
+),
+kept AS (SELECT season, event, arg_max(body, fetched_at) AS body FROM cur GROUP BY season, event),
+items AS (
+  SELECT season, event,
+         unnest(from_json(json_extract(body, '$.elements'),
+           '[{{"id":"BIGINT","transfers_in_event":"BIGINT","transfers_out_event":"BIGINT","selected_by_percent":"VARCHAR"}}]')) AS e
+  FROM kept
+)
+SELECT season, event, e.id AS element, e.transfers_in_event, e.transfers_out_event,
+       e.transfers_in_event - e.transfers_out_event AS net, TRY_CAST(e.selected_by_percent AS DOUBLE) AS selected_by_percent
+FROM items
+"""
+
+PLAYER_IDENTITY_ACROSS_SEASONS_SQL = f"""
+WITH usable AS ({_USABLE_BOOTSTRAP_SQL}),
+items AS (
+  SELECT season, fetched_at,
+         unnest(from_json(json_extract(body, '$.elements'), '[{{"id":"BIGINT","code":"BIGINT","web_name":"VARCHAR"}}]')) AS e
+  FROM usable
+),
+per AS (
+  SELECT e.code AS code, season, arg_max(e.id, fetched_at) AS element, arg_max(e.web_name, fetched_at) AS web_name
+  FROM items WHERE e.code IS NOT NULL GROUP BY e.code, season
+)
+SELECT code, season, element, web_name, count(*) OVER (PARTITION BY code) AS n_seasons FROM per
+"""

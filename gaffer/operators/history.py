@@ -255,3 +255,60 @@ counts AS (SELECT team, event, count(*) AS n FROM sides WHERE event IS NOT NULL
 SELECT g.team, g.event, CAST(coalesce(c.n, 0) AS BIGINT) AS n_fixtures
 FROM grid g LEFT JOIN counts c USING (team, event)
 """
+
+_NEWEST_SUMMARY_SQL = f"""
+  SELECT season, element, arg_max(body, fetched_at) AS body
+  FROM summary_payloads WHERE {_SUMMARY_OBJECT_SQL}
+  GROUP BY season, element
+"""
+
+KICKOFF_FLAGS_SQL = f"""
+WITH newest AS ({_NEWEST_SUMMARY_SQL}),
+played AS (
+  SELECT season, element, h.fixture AS fixture, 'played' AS kind, CAST(h.kickoff_time AS TIMESTAMPTZ) AS k
+  FROM (SELECT season, element, unnest(from_json(json_extract(body, '$.history'),
+                                                 '[{{"fixture":"BIGINT","kickoff_time":"VARCHAR"}}]')) AS h FROM newest)
+),
+future AS (
+  SELECT season, element, x.id AS fixture, 'future' AS kind, CAST(x.kickoff_time AS TIMESTAMPTZ) AS k
+  FROM (SELECT season, element, unnest(from_json(json_extract(body, '$.fixtures'),
+                                                 '[{{"id":"BIGINT","kickoff_time":"VARCHAR"}}]')) AS x FROM newest)
+),
+both_kinds AS (SELECT * FROM played UNION ALL SELECT * FROM future)
+SELECT season, element, fixture, kind, dayofweek(k) = 0 AS was_sunday, dayofweek(k) BETWEEN 1 AND 5 AS was_weekday,
+       hour(k) < 14 AS was_early, hour(k) >= 17 AS was_late
+FROM both_kinds
+"""
+
+ROLLING_FORM_SQL = f"""
+WITH newest AS ({_NEWEST_SUMMARY_SQL}),
+items AS (
+  SELECT season, element,
+         unnest(from_json(json_extract(body, '$.history'),
+           '[{{"fixture":"BIGINT","kickoff_time":"VARCHAR","minutes":"VARCHAR","total_points":"VARCHAR",
+              "goals_scored":"VARCHAR","assists":"VARCHAR","clean_sheets":"VARCHAR","goals_conceded":"VARCHAR",
+              "saves":"VARCHAR","bps":"VARCHAR","ict_index":"VARCHAR"}}]')) AS h
+  FROM newest
+),
+typed AS (
+  SELECT season, element, h.fixture AS fixture, CAST(h.kickoff_time AS TIMESTAMPTZ) AS kickoff_time,
+         TRY_CAST(h.minutes AS DOUBLE) AS minutes, TRY_CAST(h.total_points AS DOUBLE) AS total_points,
+         TRY_CAST(h.goals_scored AS DOUBLE) AS goals_scored, TRY_CAST(h.assists AS DOUBLE) AS assists,
+         TRY_CAST(h.clean_sheets AS DOUBLE) AS clean_sheets, TRY_CAST(h.goals_conceded AS DOUBLE) AS goals_conceded,
+         TRY_CAST(h.saves AS DOUBLE) AS saves, TRY_CAST(h.bps AS DOUBLE) AS bps,
+         TRY_CAST(h.ict_index AS DOUBLE) AS ict_index
+  FROM items
+)
+SELECT season, element, fixture,
+       avg(minutes) OVER w AS rolling_avg_minutes_element_p10,
+       avg(total_points) OVER w AS rolling_avg_total_points_element_p10,
+       avg(goals_scored) OVER w AS rolling_avg_goals_scored_element_p10,
+       avg(assists) OVER w AS rolling_avg_assists_element_p10,
+       avg(clean_sheets) OVER w AS rolling_avg_clean_sheets_element_p10,
+       avg(goals_conceded) OVER w AS rolling_avg_goals_conceded_element_p10,
+       avg(saves) OVER w AS rolling_avg_saves_element_p10,
+       avg(bps) OVER w AS rolling_avg_bps_element_p10,
+       avg(ict_index) OVER w AS rolling_avg_ict_index_element_p10
+FROM typed
+WINDOW w AS (PARTITION BY season, element ORDER BY kickoff_time, fixture ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+"""
