@@ -62,3 +62,13 @@ def safe_name_py(text: str | None) -> str | None:
     text = text.translate(str.maketrans(ACCENTED, BASE_LETTERS))
     text = "".join(ch for ch in text if ord(ch) < 128)
     return text.lower()
+
+
+def safe_name_sql(expr: str) -> str:
+    """The same mapping as a DuckDB SQL expression over ``expr`` (for checking queries)."""
+    out = expr
+    for letter, spelling in SPELLED_OUT.items():
+        out = f"replace({out}, '{letter}', '{spelling}')"
+    out = f"translate({out}, '{ACCENTED}', '{BASE_LETTERS}')"
+    out = f"regexp_replace({out}, '[^\\x01-\\x7F]', '', 'g')"
+    return f"lower({out})"

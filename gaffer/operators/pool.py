@@ -179,3 +179,44 @@ items AS (
 )
 SELECT element, sum(score) / 4.0 AS average_points FROM items WHERE event BETWEEN 5 AND 8 GROUP BY element
 """
+
+
+def _candidate_pool_sql() -> str:
+    from gaffer import schemas as S
+    from gaffer.functions.names import safe_name_sql
+
+    decimals = ",".join(f'"{d}":"VARCHAR"' for d in S.ELEMENT_DECIMALS)
+    numbers_ok = " AND ".join(f"(e.{d} IS NULL OR TRY_CAST(e.{d} AS DOUBLE) IS NOT NULL)" for d in S.ELEMENT_DECIMALS)
+    return f"""
+WITH usable AS (
+  SELECT fetched_at, any_value(season) AS season, any_value(body) AS body
+  FROM bootstrap_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.events') = 'ARRAY' AND json_type(body, '$.elements') = 'ARRAY'
+  GROUP BY fetched_at
+),
+parsed AS (
+  SELECT fetched_at, season,
+         from_json(json_extract(body, '$.elements'),
+           '[{{"id":"BIGINT","element_type":"BIGINT","now_cost":"BIGINT","team":"BIGINT","web_name":"VARCHAR",
+              "chance_of_playing_next_round":"BIGINT",{decimals}}}]') AS els
+  FROM usable
+),
+strict AS (
+  SELECT * FROM parsed
+  WHERE coalesce(list_bool_and(list_transform(els, lambda e: {numbers_ok})), true)
+    AND season = (SELECT max(season) FROM bootstrap_payloads)
+),
+snap AS (
+  SELECT e.id AS element, arg_max(e, fetched_at) AS e
+  FROM (SELECT fetched_at, unnest(els) AS e FROM strict) GROUP BY e.id
+),
+avg AS ({HORIZON_AVERAGE_SQL.replace("FROM summary_payloads)", "FROM bootstrap_payloads)")})
+SELECT snap.element, e.element_type, e.now_cost AS value, e.team,
+       coalesce(a.average_points * (coalesce(e.chance_of_playing_next_round, 100) / 100.0), 0.0) AS average_points,
+       {safe_name_sql("e.web_name")} AS safe_web_name
+FROM snap LEFT JOIN avg a ON a.element = snap.element
+"""
+
+
+CANDIDATE_POOL_SQL = _candidate_pool_sql()
