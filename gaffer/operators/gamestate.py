@@ -238,3 +238,53 @@ per AS (
 )
 SELECT code, season, element, web_name, count(*) OVER (PARTITION BY code) AS n_seasons FROM per
 """
+
+
+def _element_rows_sql(fields: dict, strict: bool) -> str:
+    """Rows (season, fetched_at, element fields) of usable payloads, optionally with numeric decimals only."""
+    spec = ",".join(f'"{k}":"{v}"' for k, v in {"id": "BIGINT", **fields,
+                                                  **({d: "VARCHAR" for d in S.ELEMENT_DECIMALS} if strict else {})}.items())
+    check = " AND ".join(f"(e.{d} IS NULL OR TRY_CAST(e.{d} AS DOUBLE) IS NOT NULL)" for d in S.ELEMENT_DECIMALS)
+    cond = f"coalesce(list_bool_and(list_transform(els, lambda e: {check})), true)" if strict else "true"
+    return f"""
+  SELECT season, fetched_at, e.*
+  FROM (SELECT season, fetched_at, unnest(els) AS e
+        FROM (SELECT season, fetched_at, from_json(json_extract(body, '$.elements'), '[{{{spec}}}]') AS els
+              FROM ({_USABLE_BOOTSTRAP_SQL}))
+        WHERE {cond})
+"""
+
+
+def _safe_name_sql_of(col: str) -> str:
+    from gaffer.functions.names import safe_name_sql
+    return safe_name_sql(col)
+
+
+SAFE_NAME_SQL = f"""
+SELECT web_name, {_safe_name_sql_of("web_name")} AS safe_web_name
+FROM (SELECT DISTINCT web_name FROM ({_element_rows_sql({"web_name": "VARCHAR"}, False)}) WHERE web_name IS NOT NULL)
+"""
+
+PLAYER_PRICE_CHANGES_SQL = f"""
+WITH items AS ({_element_rows_sql({"now_cost": "BIGINT"}, True)}),
+lagged AS (
+  SELECT season, id AS element, fetched_at, now_cost,
+         lag(now_cost) OVER w AS old_cost, row_number() OVER w AS n
+  FROM items WINDOW w AS (PARTITION BY season, id ORDER BY fetched_at)
+)
+SELECT season, element, fetched_at AS changed_at, old_cost, now_cost AS new_cost, now_cost - old_cost AS delta
+FROM lagged WHERE n > 1 AND now_cost IS DISTINCT FROM old_cost
+"""
+
+PLAYER_STATUS_CHANGES_SQL = f"""
+WITH items AS ({_element_rows_sql({"status": "VARCHAR", "news": "VARCHAR", "chance_of_playing_next_round": "BIGINT"}, False)}),
+lagged AS (
+  SELECT season, id AS element, fetched_at, status, news, chance_of_playing_next_round,
+         lag(status) OVER w AS old_status, lag(news) OVER w AS old_news, row_number() OVER w AS n
+  FROM items WINDOW w AS (PARTITION BY season, id ORDER BY fetched_at)
+)
+SELECT season, element, fetched_at AS changed_at, old_status, status AS new_status, news AS new_news,
+       chance_of_playing_next_round AS chance
+FROM lagged
+WHERE n > 1 AND (status IS DISTINCT FROM old_status OR news IS DISTINCT FROM old_news)
+"""

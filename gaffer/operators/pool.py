@@ -220,3 +220,15 @@ FROM snap LEFT JOIN avg a ON a.element = snap.element
 
 
 CANDIDATE_POOL_SQL = _candidate_pool_sql()
+
+RANK_CANDIDATES_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY average_points DESC, element) AS BIGINT) AS rank
+FROM ({CANDIDATE_POOL_SQL})
+"""
+
+TOP_CANDIDATES_PER_POSITION_SQL = f"""
+SELECT element_type, rank, element, value, team, average_points
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY element_type ORDER BY average_points DESC, element) AS BIGINT) AS rank
+      FROM ({CANDIDATE_POOL_SQL}))
+WHERE rank <= 10
+"""
