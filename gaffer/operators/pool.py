@@ -232,3 +232,53 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY element_type ORDER BY avera
       FROM ({CANDIDATE_POOL_SQL}))
 WHERE rank <= 10
 """
+
+
+def _pools_for_requests_sql() -> str:
+    from gaffer import schemas as S
+
+    decimals = ",".join(f'"{d}":"VARCHAR"' for d in S.ELEMENT_DECIMALS)
+    numbers_ok = " AND ".join(f"(e.{d} IS NULL OR TRY_CAST(e.{d} AS DOUBLE) IS NOT NULL)" for d in S.ELEMENT_DECIMALS)
+    items = HORIZON_AVERAGE_SQL.split("SELECT element, sum(score)")[0].replace(
+        "FROM summary_payloads)", "FROM bootstrap_payloads)")
+    return f"""
+{items},
+game_state AS (
+  SELECT fetched_at, any_value(season) AS season, any_value(body) AS body
+  FROM bootstrap_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.events') = 'ARRAY' AND json_type(body, '$.elements') = 'ARRAY'
+  GROUP BY fetched_at
+),
+listed AS (
+  SELECT fetched_at, season,
+         from_json(json_extract(body, '$.elements'),
+           '[{{"id":"BIGINT","element_type":"BIGINT","now_cost":"BIGINT","team":"BIGINT",
+              "chance_of_playing_next_round":"BIGINT",{decimals}}}]') AS els
+  FROM game_state
+),
+snap AS (
+  SELECT e.id AS element, arg_max(e, fetched_at) AS e
+  FROM (SELECT fetched_at, unnest(els) AS e FROM listed
+        WHERE coalesce(list_bool_and(list_transform(els, lambda e: {numbers_ok})), true)
+          AND season = (SELECT max(season) FROM bootstrap_payloads))
+  GROUP BY e.id
+),
+hz AS (
+  SELECT DISTINCT start_event, end_event FROM optimise_requests
+  WHERE start_event IS NOT NULL AND end_event IS NOT NULL AND start_event <= end_event
+),
+sums AS (
+  SELECT h.start_event, h.end_event, i.element, sum(i.score) AS s
+  FROM hz h JOIN items i ON i.event BETWEEN h.start_event AND h.end_event
+  GROUP BY h.start_event, h.end_event, i.element
+)
+SELECT h.start_event, h.end_event, snap.element, e.element_type, e.now_cost AS value, e.team,
+       coalesce(sums.s / CAST(h.end_event - h.start_event + 1 AS DOUBLE)
+                * (coalesce(e.chance_of_playing_next_round, 100) / 100.0), 0.0) AS average_points
+FROM hz AS h CROSS JOIN snap
+LEFT JOIN sums ON sums.start_event = h.start_event AND sums.end_event = h.end_event AND sums.element = snap.element
+"""
+
+
+POOLS_FOR_REQUESTS_SQL = _pools_for_requests_sql()
