@@ -95,7 +95,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per file: a running total over files, not over documents.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ends.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "part").select(
+    return rows.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("offset") + F.col("start_in_part")).alias("start"), "token_ids")
 
 
