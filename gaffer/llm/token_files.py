@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,28 +25,48 @@ from gaffer.session import fresh_dir, ship_package, table_path
 # Text encoded at once, and distinct words handed to the tokenizer at once.
 SLICE_BYTES = 16 << 20
 WORDS_AT_ONCE = 16_384
+# Short words whose ids a worker keeps between batches, about 100 MB.
+KNOWN_WORDS = 400_000
 SCHEMA = "doc_id long, part int, start_in_part long, token_ids array<int>"
 
 
+class Encoder:
+    """A tokenizer that remembers the ids of words which it met more than once in a batch."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def words(self, words: list[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each word, concatenated, and where each word's begin; ``counts`` says how often it occurs."""
+        found = [self.known.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            for i, e in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
+                found[i] = array("i", e.ids).tobytes()
+        for i in new:
+            if counts[i] > 1 and len(words[i]) < 64 and len(self.known) < KNOWN_WORDS:
+                self.known[words[i]] = found[i]
+        starts = np.zeros(len(words) + 1, dtype=np.int64)
+        np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4, out=starts[1:])
+        return np.frombuffer(b"".join(found), dtype=np.int32), starts
+
+
 @functools.lru_cache(maxsize=2)
-def _tokenizer(content: str):
+def _encoder(content: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Encoder(tokenizer)
 
 
-def encode_texts(texts: pa.Array, tokenizer, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, encoder: Encoder, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each text with the end id after them, concatenated, and where each text's begin."""
     pieces, codes, text_starts = distinct_pieces(texts)
-    counts, found = [], []
-    for at in range(0, len(pieces), WORDS_AT_ONCE):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(pieces[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
-        counts.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-        found.append(np.fromiter((i for each in ids for i in each), dtype=np.int32))
-    ids, starts = ragged_take(np.concatenate(found), np.r_[0, np.cumsum(np.concatenate(counts))], codes)
+    ids, starts = ragged_take(*encoder.words(pieces, np.bincount(codes, minlength=len(pieces))), codes)
     starts = starts[text_starts]
     if end_id is None:
         return ids, starts
@@ -71,10 +92,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     shared = spark.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, done = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, done = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                ids, starts = encode_texts(rows["text"], tokenizer, end_id)
+                ids, starts = encode_texts(rows["text"], encoder, end_id)
                 lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array(np.full(len(rows), part, np.int32)), pa.array(starts[:-1] + done), lists],
