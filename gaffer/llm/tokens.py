@@ -28,7 +28,7 @@ from gaffer.session import ship_package, table_path
 # Contractions, words, numbers, other signs, and white space up to the last one before a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text encoded at once; bounds a task's memory whatever the length of texts.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 _NONE = np.int64(1) << 40
 
 
