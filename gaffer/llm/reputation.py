@@ -62,7 +62,12 @@ def host_reputation(outcomes: DataFrame, confidence: float = 1.645) -> DataFrame
     for depth, name in enumerate(("suffix", "domain", "host")):
         keys = ["suffix", "domain", "host"][:depth + 1]
         level = hosts.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-        level = level.withColumn("prior", F.lit(prior)) if known is None else level.join(known, keys[:-1])
+        if known is None:
+            level = level.withColumn("prior", F.lit(prior))
+        else:
+            # What the level above would expect without this node, whose pages must not count twice.
+            others = (F.col("above_a") + F.col("above_bad") - F.col("bad")) / (F.col("above_n") + F.col("above_pages") - F.col("pages"))
+            level = level.join(known, keys[:-1]).withColumn("prior", others)
         # Over-dispersion by the method of moments: 0 if nodes differ no more than chance makes them.
         rate, mean = F.col("bad") / F.col("pages"), F.col("prior")
         spread, nodes, total = level.where("pages > 0").agg(
@@ -71,7 +76,8 @@ def host_reputation(outcomes: DataFrame, confidence: float = 1.645) -> DataFrame
         strength = 1 / min(max(over, 1e-3), 0.5) - 1
         a, n = mean * strength + F.col("bad"), F.col("pages") + strength
         level = level.withColumns({"expected": a / n, "sd": F.sqrt(a / n * (1 - a / n) / (n + 1))})
-        known = level.select(*keys, F.col("expected").alias("prior"))
+        known = level.select(*keys, (mean * strength).alias("above_a"), F.lit(strength).alias("above_n"),
+                             F.col("bad").alias("above_bad"), F.col("pages").alias("above_pages"))
     return level.select("host", "pages", "expected", F.greatest(F.lit(0.0), F.col("expected") - confidence * F.col("sd")).alias("at_least"))
 
 

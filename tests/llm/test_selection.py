@@ -1,0 +1,89 @@
+"""Quality scores, line removal, mixing, licences, reputations and the whole pipeline on small tables."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+from gaffer.llm import boilerplate, licensing, mixing, quality, reputation
+
+
+def test_lines_of_many_pages_go_and_copies_do_not_count(spark):
+    pages = [(i, f"own line {i}\nmenu\n\nend {i}", "a") for i in range(20)]
+    pages += [(100 + i, "copied text\nsecond", "a") for i in range(50)]
+    pages += [(200, None, "a"), (201, "", None), (202, "menu", "b"), (203, "menu", "a")]
+    frame = spark.createDataFrame(pages, "doc_id long, text string, host string").withColumn("lines", F.lit(1))
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(frame, ratio=0.3, min_pages=3).collect()}
+    assert got == {i: None if t is None else t if h != "a" else "\n".join(x for x in t.split("\n") if x != "menu") for i, t, h in pages}
+
+
+def test_mixing_fills_short_leaves_from_siblings_first(spark):
+    # Ten words a document; leaf x/1 is short, so x/2 makes up for it and y keeps its own share.
+    rows = [(i, "w " * 10, top, leaf) for i, (top, leaf) in enumerate(
+        [("x", "1")] * 10 + [("x", "2")] * 200 + [("y", "1")] * 200 + [(None, "1")] * 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, top string, leaf string")
+    levels = (F.col("top"), F.col("leaf"))
+    mixed = mixing.mix(docs, levels, {"x": 0.5, "y": 0.5}, budget_share=0.5, epochs=2)
+    n = {(r.top, r.leaf): r["count"] for r in mixed.groupBy("top", "leaf").count().collect()}
+    assert n[("x", "1")] == 20 and n[("x", "2")] == pytest.approx(82, abs=2) and n[("y", "1")] == pytest.approx(102, abs=2)
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mixing.mix(
+        docs.repartition(7), levels, {"x": 0.5, "y": 0.5}, budget_share=0.5, epochs=2).collect()))
+    assert mixing.mix(docs.limit(0), levels, {}).count() == 0
+    assert mixing.mix(docs.withColumn("text", F.lit(None).cast("string")), levels, {}).count() == 0
+
+
+def test_licences_are_found_whatever_their_form(spark):
+    mit = dict(licensing.known_licences()[:6])["MIT"]
+    texts = [mit.upper().replace("LICENSE", "Licence").replace(",", " ,"), "Some text\n  released under the MIT licence!\n", None, "", "MIT"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("licence", F.lit(1))
+    got = {r.doc_id: (r.text_licence, r.notices) for r in licensing.find_licences(docs).collect()}
+    assert got == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
+
+
+def test_rules_and_reputation(spark):
+    urls = {"HTTP://WWW.Example.NET/en/x?y": "allow", "http://a.net/": "block", "http://a.net": "allow", "http://fine.com/a#b": "allow",
+            "https://bad.com/x": "block", "no url": "allow", None: "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([(f"http://bad.com/{i}", 1) for i in range(60)] + [(f"http://h{i}.com/", 0) for i in range(300)]
+                                     + [("http://fine.com/", 1), (None, None)], "url string, bad int")
+    got = {r.url: r for r in reputation.judge_pages(pages, outcomes).join(pages, "page_id").collect()}
+    assert {u: r.verdict for u, r in got.items()} == urls
+    first = got["HTTP://WWW.Example.NET/en/x?y"]
+    assert (first.host, first.path, first.rule) == ("www.example.net", "/en/x", "example.net/en/")
+    assert (got["no url"].host, got["no url"].path) == ("", "")
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, tmp_path_factory):
+    """Made-up documents, a fifth of them shouting, with labels for most."""
+    rng, rows = random.Random(4), [(1000, None, "en", "a", 0), (1001, "", None, None, 0)]
+    for i in range(400):
+        words = [f"w{rng.randrange(900)}" for _ in range(rng.randrange(20, 90))]
+        text = " ".join(w.upper() + "!!" for w in words) if i % 5 == 0 else " ".join(words) + "."
+        rows.append((i, text, "en", f"s{i % 3}", len(text)))
+    rows += [(500 + i, rows[3][1], "en", "s1", 9) for i in range(20)]
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    labels = [(i, int(i % 5 != 0), 0) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+def test_quality_tells_held_out_documents_apart(spark, corpus):
+    rows = quality.document_quality(spark, corpus).where("held_out and doc_id < 400").collect()
+    assert len(rows) > 40 and sum(r.predicted == (r.doc_id % 5 != 0) for r in rows) >= 0.95 * len(rows)
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    none = quality.fit_on_labels(docs, spark.read.parquet(f"{corpus}/labels.parquet").limit(0))
+    assert {r.score for r in quality.score_documents(docs, none).collect()} == {0.5}
+
+
+def test_pipeline_keeps_good_documents_once(spark, corpus):
+    docs, kept = spark.read.parquet(f"{corpus}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, corpus)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        kept[name] = {r.doc_id for r in docs.select("doc_id").collect()}
+    assert len({i for i in range(400) if i % 5} - kept["quality"]) <= 3
+    assert kept["lines"] == kept["quality"] and not kept["near_duplicates"] & set(range(500, 520))
+    assert corpus_pipeline.run(spark, corpus).count() == len(kept["mix"])
