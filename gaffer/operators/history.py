@@ -161,17 +161,20 @@ def approx_points_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 def fixture_run_difficulty(spark: SparkSession, root: str, n: int = 5, season: str | None = None) -> DataFrame:
     """Each club's next ``n`` scheduled matches: mean difficulty and opponents, in order.
 
-    Matches come from the newest usable summaries of the season; a match is
-    seen from a club's side (``is_home`` tells which side the player is on),
-    so each club-match pair counts once however many of its players list it.
+    A club's matches come from the newest usable summary of any of its players,
+    since older ones still list matches played meanwhile.  A match is seen from
+    a club's side (``is_home`` tells which side the player is on).
     """
     season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
     newest = P.newest_valid_summaries(spark, root, season)
-    fx = P.fixture_rows(newest).where(F.col("event").isNotNull())
+    fetched = newest.select("season", "element", "fetched_at")
+    fx = P.fixture_rows(newest).join(fetched, ["season", "element"])
     side = fx.select(
         F.when(F.col("is_home"), F.col("team_h")).otherwise(F.col("team_a")).alias("team"),
         F.when(F.col("is_home"), F.col("team_a")).otherwise(F.col("team_h")).alias("opponent"),
-        "id", "event", "kickoff_time", "difficulty").dropDuplicates(["team", "id"])
+        "id", "event", "kickoff_time", "difficulty", "fetched_at")
+    last = side.groupBy("team").agg(F.max("fetched_at").alias("fetched_at"))
+    side = side.join(last, ["team", "fetched_at"]).where(F.col("event").isNotNull()).dropDuplicates(["team", "id"])
     w = Window.partitionBy("team").orderBy("event", "kickoff_time", "id")
     nxt = side.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     return nxt.groupBy("team").agg(

@@ -60,6 +60,8 @@ def pool_from(snap: DataFrame, predictions: DataFrame, start_event: int, end_eve
         "safe_web_name")
 
 
+# Gameweeks in a season.
+SEASON_EVENTS = 38
 POOL_SNAPSHOT_COLUMNS = ["element_type", "now_cost", "team", "safe_web_name", "chance_of_playing_next_round"]
 
 
@@ -119,8 +121,10 @@ def pools_for_horizons(snap: DataFrame, predictions: DataFrame, horizons: DataFr
     if not keep_empty:
         horizons = horizons.where(F.col("start_event") <= F.col("end_event"))
     n_h = horizons.count()
-    expanded = horizons.where(F.col("start_event") <= F.col("end_event")).select("start_event", "end_event",
-                               F.explode(F.sequence("start_event", "end_event")).alias("event"))
+    # Only gameweeks that a season has: a horizon far beyond it must not grow the table.
+    first, last = F.greatest("start_event", F.lit(1)), F.least("end_event", F.lit(SEASON_EVENTS))
+    expanded = horizons.where(first <= last).select(
+        "start_event", "end_event", F.explode(F.sequence(first, last)).alias("event"))
     preds = predictions.select("element", "event", "predicted_total_points")
     joined = preds.join(F.broadcast(expanded) if n_h * 40 <= BROADCAST_ROWS else expanded, "event")
     sums = joined.groupBy("start_event", "end_event", "element").agg(

@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from gaffer import schemas as S
 from gaffer.session import apply_conf, table_path
+from gaffer.sources import storage as ST
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed Parquet table below ``root``.
 
     Pins the session settings the jobs rely on first: calendar days and
-    kickoff hours are UTC whatever the caller's session says.
+    kickoff hours are UTC whatever the caller's session says.  A folder of
+    published tables, such as compacted landing tables, is read as well.
     """
     apply_conf(spark)
+    if not ST.exists(spark, table_path(root, name)):
+        published = ST.read_version(spark, f"{root.rstrip('/')}/{name}")
+        if published is not None:
+            return published
     return spark.read.parquet(table_path(root, name))
 
 

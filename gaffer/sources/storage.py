@@ -26,6 +26,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system it names."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -82,8 +93,5 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame | No
     if not batches:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    frames = [reader.option("basePath", b).parquet(b) for b in batches]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    # One scan of all batches, so the plan stays the same size however many there are.
+    return reader.option("basePath", table).parquet(*batches).drop("batch")

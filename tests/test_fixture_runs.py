@@ -1,20 +1,39 @@
 """Fixture runs per club against a plain-Python count."""
 
+import json
+
+import pyarrow.parquet as pq
+
 from gaffer.operators import history as H
 
 from tests import plain
 
 
+def body_of(row):
+    try:
+        return json.loads(row["body"] or "null")
+    except ValueError:
+        return None
+
+
 def test_fixture_runs_match_plain(spark, odd):
     season = "2031/32"
-    seen = {}
-    for (s, el), d in plain.newest_valid_summaries(odd, season).items():
+    chosen = plain.newest_valid_summaries(odd, season)
+    fetched = {}
+    for r in pq.read_table(f"{odd}/summary_payloads.parquet").to_pylist():
+        if r["season"] == season and chosen.get((season, r["element"])) == body_of(r):
+            fetched[r["element"]] = max(r["fetched_at"], fetched.get(r["element"], r["fetched_at"]))
+    sides = {}
+    for (_, element), d in chosen.items():
         for x in d["fixtures"]:
-            if x.get("event") is None:
-                continue
-            team = x["team_h"] if x["is_home"] else x["team_a"]
-            opp = x["team_a"] if x["is_home"] else x["team_h"]
-            seen[(team, x["id"])] = (x["event"], x["kickoff_time"] or "", x["id"], opp, x["difficulty"])
+            home = x["is_home"]
+            team, opponent = (x["team_h"], x["team_a"]) if home else (x["team_a"], x["team_h"])
+            row = (x["event"], x["kickoff_time"] or "", x["id"], opponent, x["difficulty"])
+            sides.setdefault(team, []).append((fetched[element], x["id"], row))
+    seen = {}
+    for team, items in sides.items():
+        newest = max(at for at, _, _ in items)
+        seen |= {(team, i): row for at, i, row in items if at == newest and row[0] is not None}
     by_team = {}
     for (team, _), row in seen.items():
         by_team.setdefault(team, []).append(row)

@@ -66,7 +66,7 @@ def test_safe_names_match_python_and_laws(spark, odd):
 
 
 def test_safe_name_examples():
-    assert safe_name_py("abć") == "abc"
+    assert safe_name_py("Perišić") == "perisic"
     assert safe_name_py("Straße") == "strasse"
     assert safe_name_py("Ødegaard") == "odegaard"
     assert safe_name_py("Işık") == "isik"
