@@ -66,11 +66,11 @@ POOL_SNAPSHOT_COLUMNS = ["element_type", "now_cost", "team", "safe_web_name", "c
 
 
 def candidate_pool(spark: SparkSession, root: str, season: str | None = None,
-                   start_event: int = 5, end_event: int = 8) -> DataFrame:
-    """The pool for one horizon from latest snapshots and stand-in predictions."""
+                   start_event: int = 5, end_event: int = 8, predictions: DataFrame | None = None) -> DataFrame:
+    """The pool for one horizon from latest snapshots and stored or else stand-in predictions."""
     season = P.resolve_season(P.read_table(spark, root, "bootstrap_payloads"), season)
     snap = P.latest_snapshots(spark, root, season=season, strict=True, columns=POOL_SNAPSHOT_COLUMNS)
-    preds = stand_in_predictions(spark, root, season)
+    preds = stand_in_predictions(spark, root, season) if predictions is None else predictions
     return pool_from(snap, preds, start_event, end_event)
 
 

@@ -14,7 +14,7 @@ newest AS (
 )
 SELECT season,
        element,
-       CAST(SUM(try_cast(h.total_points AS BIGINT)) AS BIGINT) AS points,
+       CAST(SUM(coalesce(try_cast(h.total_points AS BIGINT), 0)) AS BIGINT) AS points,
        CAST(COUNT_IF(try_cast(h.minutes AS BIGINT) > 0) AS BIGINT) AS appearances
 FROM newest LATERAL VIEW explode(p.history) x AS h
 WHERE try_cast(h.round AS BIGINT) BETWEEN :start_event AND :end_event

@@ -37,3 +37,8 @@ def templated_query(spark: SparkSession, root: str, name: str = "points_in_gamew
     """Run a stored SQL text (default: points per player in gameweeks 5-8)."""
     params = params or {"start_event": 5, "end_event": 8}
     return run_templated(spark, root, stored_sql(name), params)
+
+
+def points_in_gameweek_range(spark: SparkSession, root: str, first_event: int = 5, last_event: int = 8) -> DataFrame:
+    """Points and appearances of each player and season within an inclusive gameweek range."""
+    return templated_query(spark, root, "points_in_gameweek_range", {"start_event": first_event, "end_event": last_event})

@@ -19,6 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaffer.session import fresh_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -95,3 +97,13 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame | No
     reader = spark.read.schema(schema) if schema is not None else spark.read
     # One scan of all batches, so the plan stays the same size however many there are.
     return reader.option("basePath", table).parquet(*batches).drop("batch")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to a new folder under the shared one and read it back.
+
+    It is computed once however often it is used, and outlives lost executors.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
