@@ -57,11 +57,11 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     return training_rows(train_features(spark, root))
 
 
-def latest_form(hist: DataFrame, stats=S.FORM_STATS, n: int = 10) -> DataFrame:
-    """Per season and player, the mean of each statistic over the last ``n`` played matches."""
-    w = Window.partitionBy("season", "element").orderBy(F.desc("kickoff_time"), F.desc("fixture"))
+def latest_form(hist: DataFrame, stats=S.FORM_STATS, n: int = 10, keys=("season", "element")) -> DataFrame:
+    """Per season and player (or other ``keys``), the mean of each statistic over the last ``n`` played matches."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("kickoff_time"), F.desc("fixture"))
     last = hist.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    return last.groupBy("season", "element").agg(
+    return last.groupBy(*keys).agg(
         *[F.avg(F.col(s).cast("double")).alias(f"rolling_avg_{s}_element_p10") for s in stats])
 
 
