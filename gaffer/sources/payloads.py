@@ -101,12 +101,13 @@ def valid_bootstrap(spark: SparkSession, root: str, strict: bool = False) -> Dat
     """Distinct usable game-state payloads: ``fetched_at, landed_at, season, p``.
 
     ``strict`` also requires every decimal text to convert, as snapshot
-    ingestion does.  Copies share ``fetched_at``, so that key removes them.
+    ingestion does.  Copies share ``fetched_at``, so that key removes them; the
+    season beside it lets a filter on the season reach the scan.
     """
     df = parse_bootstrap(read_table(spark, root, "bootstrap_payloads"))
     # Deduplicate first and test afterwards: a filter placed before the
     # aggregate would be pushed into the scan and parse every body again.
-    once = df.select("fetched_at", "landed_at", "season", "p", "valid", "numbers_ok").dropDuplicates(["fetched_at"])
+    once = df.select("fetched_at", "landed_at", "season", "p", "valid", "numbers_ok").dropDuplicates(["fetched_at", "season"])
     cond = F.col("valid") & F.col("numbers_ok") if strict else F.col("valid")
     return once.where(cond).select("fetched_at", "landed_at", "season", "p")
 
