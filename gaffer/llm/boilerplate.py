@@ -2,25 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaffer.llm.components import connected_components
+from gaffer.llm.staging import staged
 from gaffer.session import table_path
 
+# Parts into which a page's words are dealt by their hash, and how many words of each are compared.
+PARTS = 4
+SAMPLED = 8
+# A page of fewer words has no near copies: one word is too much of it.
+LEAST_WORDS = 20
+
+
+def with_parts(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``parts``, a hash of each part of its different words; null for short texts."""
+    words = F.sort_array(F.array_distinct(F.transform(F.split("text", r"\s+"), lambda x: F.xxhash64(x))))
+    others = [c for c in rows.columns if c != "text"]
+
+    def part(number: int) -> Column:
+        return F.xxhash64(F.slice(F.filter("words", lambda x: F.pmod(x, F.lit(PARTS)) == number), 1, SAMPLED))
+
+    return rows.select(*others, words.alias("words")).select(
+        *others, F.when(F.size("words") >= LEAST_WORDS, F.array(*map(part, range(PARTS)))).alias("parts"))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """``(id, component_id)`` of those ``page`` ids that have near copies, by their ``parts``.
+
+    Another word in place of one changes two of the four parts at most, so pages
+    that agree in any two parts are near copies.  Of long pages a sample of each
+    part is compared, so more words may differ.  Pages that have only their site's
+    lines in common differ in more parts.
+    """
+    pairs = [F.xxhash64(F.lit(a), F.lit(b), F.col("parts")[a], F.col("parts")[b]) for a, b in combinations(range(PARTS), 2)]
+    rows = pages.where("parts is not null").select("page", "parts").distinct().select("page", F.explode(F.array(*pairs)).alias("key"))
+    firsts = rows.groupBy("key").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first != last")
+    return connected_components(rows.join(firsts, "key").where("page != first"), "page", "first")
+
 
 def boilerplate_lines(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.01,
                       min_pages: int = 5) -> DataFrame:
     """Per host the 64-bit hashes of its boilerplate lines, as ``(host, lines)``.
 
     A line is boilerplate if over ``ratio`` of the host's pages hold it, and at
-    least ``min_pages`` do, so that a small site's own sentences are safe.  Pages
-    with the same text count as one: a page copied a thousand times makes none of
-    its lines boilerplate.  A host has at most (mean lines per page / ratio) such
+    least ``min_pages`` do, so that a small site's own sentences are safe.  Copies
+    and near copies count as one page: a page that is there a thousand times, each
+    time with another word, makes none of its lines boilerplate.  A host has at most (mean lines per page / ratio) such
     lines, so its array stays small.
     """
     lines = F.transform(F.array_distinct(F.split(F.col("text"), "\n")), lambda x: F.xxhash64(x))
     rows = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).where("text is not null")
-    rows = rows.select("host", F.xxhash64("text").alias("page"), lines.alias("lines"))
+    rows = staged(with_parts(rows.select("host", "text", F.xxhash64("text").alias("page"), lines.alias("lines"))), "pages")
+    groups = near_copies(rows).withColumnRenamed("id", "page")
+    rows = rows.select("host", "page", "lines").distinct().join(groups, "page", "left").select(
+        "host", F.coalesce("component_id", "page").alias("page"), "lines")
     totals = rows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     # Two steps: the first spreads even a line that a third of all pages hold.
     held = rows.select("host", "page", F.explode("lines").alias("line")).distinct()

@@ -18,6 +18,21 @@ def test_lines_of_many_pages_go_and_copies_do_not_count(spark):
     assert got == {i: None if t is None else t if h != "a" else "\n".join(x for x in t.split("\n") if x != "menu") for i, t, h in pages}
 
 
+def test_near_copies_count_as_one_page(spark):
+    """Made-up pages: a text of six lines a thousand times, each time with another word, and pages under one menu."""
+    rng = random.Random(6)
+    base, menu = [[f"b{rng.randrange(900)}" for _ in range(9)] for _ in range(6)], "home news sport weather travel about contact imprint"
+    texts = []
+    for i in range(1000):
+        lines = [list(line) for line in base]
+        lines[i % 6][rng.randrange(9)] = f"other{i}"
+        texts.append("\n".join(" ".join(line) for line in lines))
+    own = [" ".join(f"w{rng.randrange(5000)}" for _ in range(30)) for _ in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts + [f"{menu}\n{x}" for x in own])), "doc_id long, text string").withColumn("host", F.lit("a"))
+    got = [r.text for r in boilerplate.drop_boilerplate(frame).orderBy("doc_id").collect()]
+    assert got == texts + own
+
+
 def test_mixing_fills_short_leaves_from_siblings_first(spark):
     # Ten words a document; leaf x/1 is short, so x/2 makes up for it and y keeps its own share.
     rows = [(i, "w " * 10, top, leaf) for i, (top, leaf) in enumerate(
