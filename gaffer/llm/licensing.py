@@ -39,7 +39,14 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
 ]
-_COPYRIGHT = r"^\s*(copyright\b.*(\d|<|\(c\)|©)|\(c\)|©|all rights reserved).*"
+# Forms to fill in, such as "Copyright [yyyy] [name]", are copyright lines too.
+_COPYRIGHT = r"^\s*(copyright\b.*(\d|[<\[{]|\(c\)|©)|\(c\)|©|all rights reserved).*"
+# Canonical lines that may stand above a licence, within its first TITLES lines.
+_TITLE = (r"^(.{0,30}\blicense( mit| version 2 0)?|version \d.{0,20}|http www apache org licenses|"
+          r"creative commons legal code|cc0 1 0 universal)$")
+TITLES = 4
+# Canonical lines at which a licence may end, as what follows only tells how to apply it.
+_END = r"^(end of terms and conditions|(appendix |addendum )?how to (apply|use) .*)$"
 
 
 def known_licences() -> list[tuple[str, str]]:
@@ -61,17 +68,25 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(lines, canonical), lambda x: x != "")
 
 
-def digests(lines: Column) -> Column:
-    """Digests of a whole text and of each of its lines; the whole text's comes first."""
-    return F.transform(F.concat(F.array(F.array_join(lines, " ")), lines), lambda x: F.sha2(x.cast("binary"), 256))
+def whole_texts(lines: Column) -> Column:
+    """A text of canonical lines, with and without its titles."""
+    untitled = F.filter(lines, lambda x, at: (at >= TITLES) | ~F.rlike(x, F.lit(_TITLE)))
+    return F.array(F.array_join(lines, " "), F.array_join(untitled, " "))
+
+
+def digests(texts: Column) -> Column:
+    """SHA-256 of each text."""
+    return F.transform(texts, lambda x: F.sha2(x.cast("binary"), 256))
 
 
 def licence_digests(spark: SparkSession, known: Iterable[tuple[str, str]]) -> DataFrame:
-    """``(digest, licence)`` of each known text, one row per digest."""
+    """``(digest, licence)`` of each known text, with and without titles and appendix, one row per digest."""
     rows = F.from_json(F.lit(json.dumps([{"licence": i, "text": t} for i, t in known])), "array<struct<licence:string,text:string>>")
-    table = spark.range(1).select(F.inline(rows))
-    digest = F.sha2(F.array_join(canonical_lines(F.col("text")), " ").cast("binary"), 256)
-    return table.groupBy(digest.alias("digest")).agg(F.min("licence").alias("licence"))
+    table = spark.range(1).select(F.inline(rows)).select("licence", canonical_lines(F.col("text")).alias("lines"))
+    ends = F.filter(F.transform("lines", lambda x, at: F.when(F.rlike(x, F.lit(_END)), at)), lambda at: at > 0)
+    table = table.select("licence", "lines", F.explode(F.concat(F.array(F.size("lines")), ends)).alias("end"))
+    table = table.select("licence", F.explode(whole_texts(F.slice("lines", F.lit(1), F.col("end")))).alias("text")).where("text != ''")
+    return table.groupBy(F.sha2(F.col("text").cast("binary"), 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def find_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = None, key: str = "doc_id",
@@ -84,10 +99,12 @@ def find_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = Non
     """
     table = licence_digests(docs.sparkSession, known_licences() if known is None else known)
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    units = rows.where("text is not null").select("id", F.posexplode(digests(canonical_lines(F.col("text")))).alias("at", "digest"))
+    units = rows.where("text is not null").select("id", canonical_lines(F.col("text")).alias("lines"))
+    # The first two are the whole text's.
+    units = units.select("id", F.posexplode(digests(F.concat(whole_texts(F.col("lines")), "lines"))).alias("at", "digest"))
     found = units.join(table, "digest").groupBy("id").agg(
-        F.min(F.when(F.col("at") == 0, F.col("licence"))).alias("text_licence"),
-        F.array_sort(F.collect_set(F.when(F.col("at") > 0, F.col("licence")))).alias("notices"))
+        F.min(F.when(F.col("at") < 2, F.col("licence"))).alias("text_licence"),
+        F.array_sort(F.collect_set(F.when(F.col("at") >= 2, F.col("licence")))).alias("notices"))
     none = F.array().cast("array<string>")
     return rows.select("id").distinct().join(found, "id", "left").select(
         F.col("id").alias(key), "text_licence", F.coalesce("notices", none).alias("notices"))

@@ -49,13 +49,27 @@ def test_mixing_fills_short_leaves_from_siblings_first(spark):
 
 
 def test_licences_are_found_whatever_their_form(spark):
-    mit = dict(licensing.known_licences()[:6])["MIT"]
+    mit = dict(x for x in licensing.known_licences() if "\n" in x[1])["MIT"]
     texts = [mit.upper().replace("LICENSE", "Licence").replace(",", " ,"), "Some text\n  released under the MIT licence!\n", None, "", "MIT"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("licence", F.lit(1))
     got = {r.doc_id: (r.text_licence, r.notices) for r in licensing.find_licences(docs).collect()}
     assert got == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_licence_files_are_found_filled_in_and_without_title_or_appendix(spark):
+    known = {i: t for i, t in licensing.known_licences() if "\n" in t}
+    apache, mit = known["Apache-2.0"], known["MIT"]
+    texts = {apache.replace("[yyyy] [name of copyright owner]", "2020 Acme"): "Apache-2.0",
+             apache[:apache.index("   APPENDIX")]: "Apache-2.0", mit.replace("MIT License\n", ""): "MIT",
+             mit.replace("MIT License", "The MIT License (MIT)"): "MIT", mit + "\nand more": None, "MIT License": None,
+             known["GPL-3.0"].split("END OF TERMS")[0]: "GPL-3.0", "Released under the MIT License.": "MIT"}
+    texts |= {t: i for i, t in known.items()}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(known)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text_licence for r in licensing.find_licences(docs).orderBy("doc_id").collect()]
+    assert got == list(texts.values())
+
+
 def test_rules_and_reputation(spark):
     urls = {"HTTP://WWW.Example.NET/en/x?y": "allow", "http://a.net/": "block", "http://a.net": "allow", "http://fine.com/a#b": "allow",
             "https://bad.com/x": "block", "no url": "allow", None: "allow"}
