@@ -23,20 +23,32 @@ from gaffer.session import ship_package, table_path
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
-# Larger integers could make a score overflow a long.
-LARGEST = 1 << 28
+# Whole components are cut to this; with smaller ones every step of a search is exact.
+LARGEST = 1 << 61
+# Scores beyond a long are given as the nearest one.
+LONG = (-(1 << 63), (1 << 63) - 1)
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """Each component x as ``floor(scale * x)``; null for vectors that can't take part.
-
-    Those are null vectors and ones with a null, non-finite or huge component.
-    """
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    fine = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
+    """Each component x as ``floor(scale * x)``; null for vectors that are null or hold a null or non-finite component."""
+    whole = F.transform(vector, lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(float(LARGEST))), F.lit(-float(LARGEST)))))
+    fine = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     return F.when(fine, whole)
 
 
+def _integers(values: bytes, rows: int, width: int) -> np.ndarray:
+    """A block's integers, which take four bytes each if they fit and else eight."""
+    return np.frombuffer(values, dtype=np.int32 if len(values) == 4 * rows * width else np.int64).reshape(rows, width).astype(np.int64)
+
+
+def exact_scores(values: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of rows with a query, whatever their size."""
+    largest = lambda x: int(np.abs(x).max(initial=0))
+    if largest(values) * largest(query) * max(1, len(query)) < LONG[1]:
+        return values @ query
+    return np.array([min(max(int(s), LONG[0]), LONG[1]) for s in values.astype(object) @ query.astype(object)], dtype=np.int64)
+
+
 def _packed(rows: int):
     """Join rows ``(id, vector)`` into blocks of up to ``rows``: ids, number of components and the integers."""
 
@@ -45,9 +57,11 @@ def _packed(rows: int):
 
         def block() -> pa.RecordBatch:
             width = max(map(len, vectors))
-            values = np.zeros((len(vectors), width), dtype=np.int32)
+            values = np.zeros((len(vectors), width), dtype=np.int64)
             for row, vector in zip(values, vectors):
                 row[:len(vector)] = vector
+            if np.abs(values).max() < 1 << 31:
+                values = values.astype(np.int32)
             return pa.RecordBatch.from_arrays(
                 [pa.array([np.array(ids, np.int64).tobytes()]), pa.array([width], pa.int32()), pa.array([values.tobytes()])],
                 ["ids", "width", "vectors"])
@@ -159,11 +173,11 @@ def _search(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, asked = (np.frombuffer(row[c], dtype=np.int64) for c in ("ids", "query_ids"))
-                values = np.frombuffer(row["vectors"], dtype=np.int32).reshape(len(ids), row["width"])
-                queries = np.frombuffer(row["queries"], dtype=np.int32).reshape(len(asked), row["query_width"])
+                values = _integers(row["vectors"], len(ids), row["width"])
+                queries = _integers(row["queries"], len(asked), row["query_width"])
                 width = min(values.shape[1], queries.shape[1])  # a missing component is 0
                 order = np.argsort(ids, kind="stable")
-                ids, values, queries = ids[order], values[order, :width].astype(np.int64), queries[:, :width].astype(np.int64)
+                ids, values, queries = ids[order], values[order, :width], queries[:, :width]
                 maps, _ = slices(values)
                 everyone = np.zeros(maps.shape[2] * 64, dtype=np.uint8)
                 everyone[:len(ids)] = 1
@@ -174,7 +188,7 @@ def _search(k: int):
                     candidates = np.packbits(everyone, bitorder="little").view(np.uint64)
                     everyone[own] = 1
                     rows = top_rows(score_slices(maps, query), candidates, k)
-                    out.append((np.full(len(rows), query_id), ids[rows], values[rows] @ query))
+                    out.append((np.full(len(rows), query_id), ids[rows], exact_scores(values[rows], query)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
     return search
@@ -186,7 +200,8 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores
     rank by the smaller id, and fewer than k other rows are all returned.  A row
-    is never its own match.  Blocks of queries meet blocks of the index, so
+    is never its own match.  Vectors that are null, empty, or hold a null or non-finite
+    component neither ask nor match; components of any size do.  Blocks of queries meet blocks of the index, so
     neither has to fit in one task, and each pair of blocks passes on k rows a query.
     """
     spark = vectors.sparkSession

@@ -2,86 +2,57 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaffer.llm.components import connected_components
 from gaffer.llm.staging import staged
 from gaffer.session import table_path
 
-# Parts into which a page's words are dealt by their hash, and how many words of each are compared.
-PARTS = 4
-SAMPLED = 8
-# A page of fewer words has no near copies: one word is too much of it.
-LEAST_WORDS = 20
-
-
-def with_parts(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``parts``, a hash of each part of its different words; null for short texts."""
-    words = F.sort_array(F.array_distinct(F.transform(F.split("text", r"\s+"), lambda x: F.xxhash64(x))))
-    others = [c for c in rows.columns if c != "text"]
-
-    def part(number: int) -> Column:
-        return F.xxhash64(F.slice(F.filter("words", lambda x: F.pmod(x, F.lit(PARTS)) == number), 1, SAMPLED))
-
-    return rows.select(*others, words.alias("words")).select(
-        *others, F.when(F.size("words") >= LEAST_WORDS, F.array(*map(part, range(PARTS)))).alias("parts"))
-
+# Up to so many line hashes, of 8 bytes each, are sent to every executor; more are joined by shuffling.
+BROADCAST_LINES = 2_000_000
 
-def near_copies(pages: DataFrame) -> DataFrame:
-    """``(id, component_id)`` of those ``page`` ids that have near copies, by their ``parts``.
 
-    Another word in place of one changes two of the four parts at most, so pages
-    that agree in any two parts are near copies.  Of long pages a sample of each
-    part is compared, so more words may differ.  Pages that have only their site's
-    lines in common differ in more parts.
-    """
-    pairs = [F.xxhash64(F.lit(a), F.lit(b), F.col("parts")[a], F.col("parts")[b]) for a, b in combinations(range(PARTS), 2)]
-    rows = pages.where("parts is not null").select("page", "parts").distinct().select("page", F.explode(F.array(*pairs)).alias("key"))
-    firsts = rows.groupBy("key").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first != last")
-    return connected_components(rows.join(firsts, "key").where("page != first"), "page", "first")
-
-
-def boilerplate_lines(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.01,
+def boilerplate_lines(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.05, furniture: float = 0.5,
                       min_pages: int = 5) -> DataFrame:
-    """Per host the 64-bit hashes of its boilerplate lines, as ``(host, lines)``.
+    """Per host the 64-bit hashes of repeated lines, as ``(host, often, always)``.
 
-    A line is boilerplate if over ``ratio`` of the host's pages hold it, and at
-    least ``min_pages`` do, so that a small site's own sentences are safe.  Copies
-    and near copies count as one page: a page that is there a thousand times, each
-    time with another word, makes none of its lines boilerplate.  A host has at most (mean lines per page / ratio) such
-    lines, so its array stays small.
+    ``often`` holds those on more than ``ratio`` of the host's pages, ``always``
+    those on more than ``furniture`` of them.  Either takes ``min_pages`` pages, so
+    that a small site's own sentences are safe.  Pages with equal text count once.
     """
-    lines = F.transform(F.array_distinct(F.split(F.col("text"), "\n")), lambda x: F.xxhash64(x))
-    rows = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).where("text is not null")
-    rows = staged(with_parts(rows.select("host", "text", F.xxhash64("text").alias("page"), lines.alias("lines"))), "pages")
-    groups = near_copies(rows).withColumnRenamed("id", "page")
-    rows = rows.select("host", "page", "lines").distinct().join(groups, "page", "left").select(
-        "host", F.coalesce("component_id", "page").alias("page"), "lines")
-    totals = rows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    # Two steps: the first spreads even a line that a third of all pages hold.
-    held = rows.select("host", "page", F.explode("lines").alias("line")).distinct()
-    held = held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    same = held["host"].eqNullSafe(totals["host"])
-    often = held.join(totals, same).where(F.col("n") > ratio * F.col("pages")).select(held["host"], "line")
-    return often.groupBy("host").agg(F.collect_set("line").alias("lines"))
-
-
-def drop_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.01,
+    lines = F.transform(F.array_distinct(F.split("text", "\n")), lambda x: F.xxhash64(x))
+    rows = pages.select(F.col(f"`{host}`").alias("host"), F.col(f"`{text}`").alias("text")).where("text is not null")
+    rows = staged(rows.select("host", F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates(["host", "page"]), "lines")
+    totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
+    # Counts are summed before they are shuffled, so a line that a third of all pages hold is spread.
+    held = rows.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    held = held.where(F.col("n") >= min_pages)
+    held = held.join(totals, held["host"].eqNullSafe(totals["host"])).select(held["host"], "line", (F.col("n") / F.col("pages")).alias("share"))
+    return held.where(F.col("share") > ratio).groupBy("host").agg(
+        F.collect_set("line").alias("often"), F.collect_set(F.when(F.col("share") > furniture, F.col("line"))).alias("always"))
+
+
+def drop_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.05, furniture: float = 0.5,
                      min_pages: int = 5) -> DataFrame:
     """Drop every host's boilerplate lines from its pages' text; all rows and columns stay.
 
+    Lines on more than ``furniture`` of the pages always go.  Those on more than
+    ``ratio`` go where they are less than half of the page.  A page that mostly
+    consists of them is one of many near copies of a text, which is no boilerplate.
     Blank lines stay.  A null text stays null, one of boilerplate alone becomes
     empty, and pages with a null host form one site.
     """
-    found = boilerplate_lines(pages, host, text, ratio, min_pages).select(
-        F.col("host").alias("__host"), F.col("lines").alias("__lines"))
-    kept = F.filter(F.split(F.col(f"`{text}`"), "\n"),
-                    lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("__lines"), F.xxhash64(x)))
-    cleaned = F.when(F.col("__lines").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(kept, "\n"))
-    joined = pages.join(found, F.col(f"`{host}`").eqNullSafe(F.col("__host")), "left")
+    found = staged(boilerplate_lines(pages, host, text, ratio, furniture, min_pages).select(
+        F.col("host").alias("__host"), F.col("often").alias("__often"), F.col("always").alias("__always")), "lines")
+    size = found.agg(F.sum(F.size("__often") + F.size("__always"))).first()[0] or 0
+    if size <= BROADCAST_LINES:
+        found = F.broadcast(found)
+    value = F.col(f"`{text}`")
+    without = lambda lines: F.array_join(F.filter(
+        F.split(value, "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains(lines, F.xxhash64(x))), "\n")
+    joined = pages.join(found, F.col(f"`{host}`").eqNullSafe(F.col("__host")), "left").withColumn("__rest", without(F.col("__often")))
+    cleaned = F.when(F.col("__often").isNull(), value).when(2 * F.length("__rest") > F.length(value), F.col("__rest")).otherwise(
+        without(F.col("__always")))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns])
 
 

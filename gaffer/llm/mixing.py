@@ -27,6 +27,8 @@ WEIGHTS = {
 }
 # Slots of a leaf's shuffled order; only the one in which its quota ends is sorted row by row.
 SLOTS = 4096
+# UTF-8 bytes of a token, about: four letters of English, or one character of a script without spaces.
+BYTES_PER_TOKEN = 4
 
 
 def _lookup(values: Mapping[str, object], key: Column, default: object) -> Column:
@@ -67,22 +69,26 @@ def leaf_quotas(leaves: DataFrame, levels: int, weights: Mapping[str, float], bu
 
 
 def mix(docs: DataFrame, levels: tuple[Column, ...], weights: Mapping[str, float], budget_share: float = 1.0,
-        epochs: int = 4, seed: int = 0, key: str = "doc_id", text: str = "text", epoch: str | None = "epoch") -> DataFrame:
+        epochs: int = 4, seed: int = 0, key: str = "doc_id", text: str = "text", epoch: str | None = "epoch",
+        tokens: Column | None = None) -> DataFrame:
     """Choose documents, repeated over epochs, so that token shares follow the weights.
 
-    The budget is ``budget_share`` times the words of all texts.  Every epoch
+    The budget is ``budget_share`` times the tokens of all texts.  ``tokens`` counts
+    them for each row; without it they are estimated from the text's bytes, which
+    also suits languages without spaces.  Every epoch
     shuffles a leaf's documents anew by a seeded hash of their ids.  A leaf gives
     whole epochs while its quota lasts, then those documents of the next epoch
     that begin before the quota ends.  Input columns are kept; ``epoch`` counts
     from 0 (None leaves it out).  Null nodes form a node of their own; a leaf
-    without any word gives nothing; rows of one id are chosen together.
+    without any token gives nothing; rows of one id are chosen together.
     """
     n = len(levels)
     names = [f"n{i}" for i in range(n)]
     nodes = [F.coalesce(c.cast("string"), F.lit("(none)")).alias(name) for name, c in zip(names, levels)]
-    words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"\S+")), F.lit(0)).cast("long")
-    rows = staged(docs.select(*nodes, F.col(f"`{key}`").alias("id"), words.alias("words")), "mixing")
-    leaves = rows.groupBy(*names).agg(F.sum("words").alias("tokens")).where("tokens > 0")
+    estimate = F.ceil(F.octet_length(F.col(f"`{text}`")) / BYTES_PER_TOKEN)
+    size = F.coalesce(estimate if tokens is None else tokens, F.lit(0)).cast("long")
+    rows = staged(docs.select(*nodes, F.col(f"`{key}`").alias("id"), size.alias("size")), "mixing")
+    leaves = rows.groupBy(*names).agg(F.sum("size").alias("tokens")).where("tokens > 0")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     quotas = leaf_quotas(leaves, n, weights, total * budget_share, epochs)
     whole = F.floor(F.col("due") / F.col("tokens") + 1e-9)
@@ -92,14 +98,14 @@ def mix(docs: DataFrame, levels: tuple[Column, ...], weights: Mapping[str, float
     place = lambda id_: F.xxhash64(F.lit(seed), F.col("whole"), id_)
     slot = F.shiftrightunsigned(F.col("place"), 64 - SLOTS.bit_length() + 1).cast("int")
     placed = rows.join(quotas.where("rest > 0"), names).withColumn("place", place(F.col("id"))).withColumn("slot", slot)
-    filled = placed.groupBy(*names, "slot", "rest").agg(F.sum("words").alias("words"))
+    filled = placed.groupBy(*names, "slot", "rest").agg(F.sum("size").alias("size"))
     so_far = Window.partitionBy(*names).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    filled = filled.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+    filled = filled.withColumn("before", F.coalesce(F.sum("size").over(so_far), F.lit(0)))
     last = filled.where("before < rest").groupBy(*names).agg(F.max_by(F.struct("slot", "before"), "slot").alias("last"))
     last = last.select(*names, "last.slot", "last.before")
     inside = Window.partitionBy(*names).orderBy(_unsigned("place")).rowsBetween(Window.unboundedPreceding, -1)
     ends = placed.join(last, [*names, "slot"]).withColumn(
-        "start", F.col("before") + F.coalesce(F.sum("words").over(inside), F.lit(0)))
+        "start", F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
     ends = ends.where("start < rest").groupBy(*names).agg(F.max(_unsigned("place")).alias("end"))
     plan = quotas.join(ends, names, "left").select(
         *[F.col(x).alias(f"__{x}") for x in names], "whole", F.col("end").alias("__end"))

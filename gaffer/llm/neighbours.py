@@ -5,15 +5,18 @@ neighbours of a vector to each other, since a neighbour's neighbour is likely a
 neighbour too, and each keeps the best it has met.  The lists start from vectors
 that fall on the same side of many random planes.
 
-Lists of fixed length can't hold a large group of near-copies.  So the vectors
-that the lists link are compared once more, each with its whole linked group in
-blocks of bounded size, which yields counts and group ids but no list of pairs.
-A brute-force check of a sample measures how many links were found; if too few,
-the descent goes on with longer lists.
+In a dense group the lists fill up with its own members, and links that lead out of
+it find no room.  So the lists of linked vectors are enlarged: they get new places,
+which only vectors of other groups may take, until no full group finds another.
+Each linked group is then compared in blocks of bounded size, which yields exact
+counts and group ids but no list of pairs.  A brute-force check of a sample measures
+which share of a vector's links was found; if too little, the search goes on with
+more planes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +34,9 @@ LEAF = 256
 # Members of a linked group compared at once.
 CHUNK = 512
 # Vectors compared with all others to measure recall.
-AUDITED = 256
+AUDITED = 2048
+# Expected number of starting orders in which two vectors just similar enough come near each other.
+MEETINGS = 3
 # Lists hold half-precision similarities; links this much below the threshold are compared exactly.
 SLACK = 0.01
 
@@ -63,22 +68,33 @@ def _matrix(values: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), dtype=kind).reshape(len(values), -1)
 
 
-def _best(ids: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of some vectors its k best among them, as columns u, v and similarity."""
+def _best(ids: np.ndarray, near: np.ndarray, groups: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of some vectors its k best of other groups among them, as columns u, v and similarity."""
     if len(ids) < 2:
         return ids[:0], ids[:0], np.zeros(0, np.float32)
     near = near.astype(np.float32)
     sims = near @ near.T
-    np.fill_diagonal(sims, -2)
+    sims[groups[:, None] == groups[None, :]] = -2
     k = min(k, len(ids) - 1)
     at = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-    return np.repeat(ids, k), ids[at].ravel(), np.take_along_axis(sims, at, axis=1).ravel()
+    u, v, s = np.repeat(ids, k), ids[at].ravel(), np.take_along_axis(sims, at, axis=1).ravel()
+    return u[s > -2], v[s > -2], s[s > -2]
 
 
 def _edges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["u", "v", "s"])
 
 
+def trees_for(rows: int, threshold: float) -> int:
+    """Number of starting orders, so that vectors at the threshold are expected to meet MEETINGS times.
+
+    They fall on the same side of a plane with a chance that their angle gives, and
+    must do so until only a leaf of vectors is left.
+    """
+    planes = max(0.0, math.log2(max(rows, 1) / LEAF))
+    return math.ceil(MEETINGS * (1 - math.acos(min(1.0, threshold)) / math.pi) ** -planes)
+
+
 def first_lists(nodes: DataFrame, k: int, trees: int, seed: int) -> DataFrame:
     """Edges ``(u, v, s)`` between vectors next to each other in orders by the signs of random projections."""
 
@@ -89,15 +105,16 @@ def first_lists(nodes: DataFrame, k: int, trees: int, seed: int) -> DataFrame:
             for tree in range(trees):
                 place = (near @ planes[:, tree] > 0) @ (1 << np.arange(PLANES))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(near), tree, np.int32)), pa.array(place), batch["id"], batch["near"]],
-                    ["tree", "place", "id", "near"])
+                    [pa.array(np.full(len(near), tree, np.int32)), pa.array(place), batch["id"], batch["group"], batch["near"]],
+                    ["tree", "place", "id", "group", "near"])
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, near = batch["id"].to_numpy(), _matrix(batch["near"], np.float16)
-            yield _edges([_best(ids[a:a + LEAF], near[a:a + LEAF], k) for a in range(0, len(ids), LEAF)])
+            ids, groups, near = batch["id"].to_numpy(), batch["group"].to_numpy(), _matrix(batch["near"], np.float16)
+            if len(ids):
+                yield _edges([_best(ids[a:a + LEAF], near[a:a + LEAF], groups[a:a + LEAF], k) for a in range(0, len(ids), LEAF)])
 
-    placed = nodes.select("id", "near").mapInArrow(place, "tree int, place long, id long, near binary")
+    placed = nodes.select("id", "group", "near").mapInArrow(place, "tree int, place long, id long, group long, near binary")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The hash spreads vectors of one place, however many there are.
     order = ["tree", "place", F.xxhash64("id", "tree")]
@@ -117,12 +134,13 @@ def descend(nodes: DataFrame, lists: DataFrame, k: int) -> DataFrame:
             found = []
             for row in batch["met"]:
                 met = row.values
-                found.append(_best(met.field("v").to_numpy(), _matrix(met.field("near"), np.float16), 3))
-            yield _edges(found)
+                found.append(_best(met.field("v").to_numpy(), _matrix(met.field("near"), np.float16), met.field("group").to_numpy(), 3))
+            if found:
+                yield _edges(found)
 
     both = lists.unionByName(lists.select(F.col("v").alias("u"), F.col("u").alias("v"), "s")).distinct()
-    met = _longest(both, "u", 2 * k).join(nodes.select(F.col("id").alias("v"), "near"), "v")
-    met = met.groupBy("u").agg(F.collect_list(F.struct("v", "near")).alias("met")).select("met")
+    met = _longest(both, "u", 2 * k).join(nodes.select(F.col("id").alias("v"), "group", "near"), "v")
+    met = met.groupBy("u").agg(F.collect_list(F.struct("v", "group", "near")).alias("met")).select("met")
     new = met.mapInArrow(introduce, "u long, v long, s float")
     return _longest(lists.unionByName(new).groupBy("u", "v").agg(F.max("s").alias("s")), "u", k)
 
@@ -167,33 +185,42 @@ def compare_groups(nodes: DataFrame, groups: DataFrame, threshold: float) -> Dat
 
 
 def recall(nodes: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of all links found, by comparing a sample of AUDITED vectors with every vector."""
+    """Mean share of a vector's links that were found, by comparing AUDITED vectors with every vector.
+
+    Each vector counts alike, so a large group doesn't hide what small ones miss.
+    """
     sample = nodes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "exact").toPandas()
     if not len(sample):
         return 1.0
     ids, asked = sample["id"].to_numpy(), np.stack([np.frombuffer(x) for x in sample["exact"]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true = np.zeros(len(ids), dtype=np.int64)
         for batch in batches:
-            links = asked @ _matrix(batch["exact"], np.float64).T >= threshold
-            links &= ids[:, None] != batch["id"].to_numpy()[None, :]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links @ batch["copies"].to_numpy())], ["id", "true"])
+            for a in range(0, len(batch), LEAF * 4):
+                part = batch.slice(a, LEAF * 4)
+                links = asked @ _matrix(part["exact"], np.float64).T >= threshold
+                links &= ids[:, None] != part["id"].to_numpy()[None, :]
+                true += links @ part["copies"].to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(true)], ["id", "true"])
 
     true = nodes.select("id", "copies", "exact").mapInArrow(count, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    found, there = true.join(counted, "id", "left").agg(F.sum("n"), F.sum("true")).first()
-    return (found or 0) / there if there else 1.0
+    share = F.coalesce("n", F.lit(0)) / F.col("true")
+    found = true.where(F.col("true") > 0).join(counted, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if found is None else found
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, trees: int = 8, rounds: int = 2,
-                    least_recall: float = 0.97, passes: int = 3, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, rounds: int = 2, least_recall: float = 0.97,
+                    passes: int = 12, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of ``threshold`` or more.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept``, true for
     that smallest id.  Vectors without a direction (null, zero, non-finite) link
     with nothing.  Equal vectors are one node with a count.  No pair below the
-    threshold is ever linked; if a sample shows under ``least_recall`` of the
-    links, lists are doubled and the descent goes on, up to ``passes`` times.
+    threshold is ever linked.  The search goes on until groups larger than a list
+    no longer find each other and a sample has ``least_recall`` of its links.  If
+    that takes more than ``passes`` passes, it raises an error.
     """
     ship_package(vectors.sparkSession)
     usable = staged(unit_vectors(vectors, key, vector), "vectors")
@@ -206,19 +233,32 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
                                              [*batch.schema.names, "near"])
 
     nodes = staged(nodes.mapInArrow(halve, "exact binary, id long, copies long, near binary"), "vectors")
-    lists = None
+    trees, grouped, edges = trees_for(nodes.count(), threshold), nodes.withColumn("group", F.col("id")), None
     for attempt in range(passes):
-        start = first_lists(nodes, k, trees, seed=attempt)
-        start = start if lists is None else start.unionByName(lists)
+        start = first_lists(grouped, k, trees, seed=attempt)
         lists = staged(_longest(start.groupBy("u", "v").agg(F.max("s").alias("s")), "u", k), "lists")
-        for _ in range(rounds):
-            lists = staged(descend(nodes, lists, k), "lists")
-        groups = connected_components(lists.where(F.col("s") >= threshold - SLACK), "u", "v")
+        for _ in range(rounds if attempt == 0 else 1):
+            lists = staged(descend(grouped, lists, k), "lists")
+        new = lists.where(F.col("s") >= threshold - SLACK).select("u", "v")
+        full = grouped.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > k).select("group")
+        member = grouped.join(full, "group").select("id")
+        bridges = new.join(member.withColumnRenamed("id", "u"), "u", "left_semi").join(
+            member.withColumnRenamed("id", "v"), "v", "left_semi")
+        # After the first pass all groups are new, and none has been asked for others yet.
+        open_ = attempt == 0 and not new.isEmpty() or not bridges.isEmpty()
+        edges = new if edges is None else edges.unionByName(new)
+        groups = staged(connected_components(edges, "u", "v"), "groups")
+        grouped = staged(nodes.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id"), "vectors")
+        if open_:
+            continue
         links = staged(compare_groups(nodes, groups, threshold), "links")
         counted = links.groupBy("id").agg(F.sum("n").alias("n"))
-        if recall(nodes, counted, threshold) >= least_recall:
+        found = recall(nodes, counted, threshold)
+        if found >= least_recall:
             break
-        k *= 2
+        trees *= 2
+    else:
+        raise ArithmeticError(f"links between vectors are still missing after {passes} passes")
     groups = connected_components(links, "id", "first")
     found = nodes.select("id", "copies", "exact").join(counted, "id", "left").join(groups, "id", "left").select(
         "exact", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))

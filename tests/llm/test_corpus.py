@@ -18,19 +18,34 @@ def test_lines_of_many_pages_go_and_copies_do_not_count(spark):
     assert got == {i: None if t is None else t if h != "a" else "\n".join(x for x in t.split("\n") if x != "menu") for i, t, h in pages}
 
 
-def test_near_copies_count_as_one_page(spark):
-    """Made-up pages: a text of six lines a thousand times, each time with another word, and pages under one menu."""
+def page(rng, words):
+    return "\n".join(" ".join(f"w{rng.randrange(9000)}" for _ in range(10)) for _ in range(words // 10))
+
+
+def test_a_small_site_loses_its_menu(spark):
     rng = random.Random(6)
-    base, menu = [[f"b{rng.randrange(900)}" for _ in range(9)] for _ in range(6)], "home news sport weather travel about contact imprint"
-    texts = []
-    for i in range(1000):
+    menu, own = page(rng, 240), [f"own words of page {i} and more" for i in range(30)]
+    frame = spark.createDataFrame([(i, f"{menu}\n{x}", "a") for i, x in enumerate(own)], "doc_id long, text string, host string")
+    assert [r.text for r in boilerplate.drop_boilerplate(frame).orderBy("doc_id").collect()] == own
+
+
+def test_near_copies_of_a_text_keep_it(spark):
+    """A text 300 times, each time with four other words, among 700 pages of which 100 have a menu."""
+    rng, texts = random.Random(6), []
+    base, menu = [line.split() for line in page(rng, 300).split("\n")], "home news sport weather"
+    for i in range(300):
         lines = [list(line) for line in base]
-        lines[i % 6][rng.randrange(9)] = f"other{i}"
-        texts.append("\n".join(" ".join(line) for line in lines))
-    own = [" ".join(f"w{rng.randrange(5000)}" for _ in range(30)) for _ in range(60)]
-    frame = spark.createDataFrame(list(enumerate(texts + [f"{menu}\n{x}" for x in own])), "doc_id long, text string").withColumn("host", F.lit("a"))
-    got = [r.text for r in boilerplate.drop_boilerplate(frame).orderBy("doc_id").collect()]
-    assert got == texts + own
+        for k in rng.sample(range(30), 4):
+            lines[k][rng.randrange(10)] = f"other{i}"
+        texts.append("\n".join(map(" ".join, lines)))
+    own = [page(rng, 60) for _ in range(700)]
+    rows = texts + [f"{menu}\n{x}" if i < 100 else x for i, x in enumerate(own)]
+    for limit in (boilerplate.BROADCAST_LINES, -1):
+        boilerplate.BROADCAST_LINES, before = limit, boilerplate.BROADCAST_LINES
+        frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").withColumn("host", F.lit("a"))
+        got = [r.text for r in boilerplate.drop_boilerplate(frame).orderBy("doc_id").collect()]
+        boilerplate.BROADCAST_LINES = before
+        assert got == texts + own
 
 
 def test_mixing_fills_short_leaves_from_siblings_first(spark):
@@ -45,6 +60,8 @@ def test_mixing_fills_short_leaves_from_siblings_first(spark):
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mixing.mix(
         docs.repartition(7), levels, {"x": 0.5, "y": 0.5}, budget_share=0.5, epochs=2).collect()))
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
+    ones = mixing.mix(docs, levels, {"x": 0.5, "y": 0.5}, budget_share=0.5, tokens=F.lit(1))
+    assert ones.count() == pytest.approx(205, abs=2)
     assert mixing.mix(docs.withColumn("text", F.lit(None).cast("string")), levels, {}).count() == 0
 
 
@@ -70,6 +87,22 @@ def test_licence_files_are_found_filled_in_and_without_title_or_appendix(spark):
     assert got == list(texts.values())
 
 
+def test_licences_are_found_in_comments_and_in_one_paragraph(spark):
+    mit = dict(x for x in licensing.known_licences() if "\n" in x[1])["MIT"].replace("<year> <copyright holders>", "2021 Acme")
+    texts = ["\n".join(sign + line for line in mit.split("\n")) for sign in ("# ", " * ", "// ")]
+    texts += [" ".join(mit.split()), "Copyright (c) 2020 Jo Doe. " + " ".join(mit[mit.index("Permission"):].split())]
+    docs = spark.createDataFrame(list(enumerate(texts + [" ".join(mit.split()) + " But not on Sundays."])), "doc_id long, text string")
+    assert [r.text_licence for r in licensing.find_licences(docs).orderBy("doc_id").collect()] == ["MIT"] * 5 + [None]
+
+
+def test_pipeline_brings_sources_nearer_to_their_shares(spark):
+    rows = [(i, "word " * 50, "en", "src0" if i < 600 else f"s{i % 4}", 250) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    mixed = corpus_pipeline.at_target_shares(spark, docs, "")
+    # The weights ask for 30 % from this source, which has 60 % of the documents.
+    assert mixed.where("source = 'src0'").count() / mixed.count() == pytest.approx(0.3, abs=0.01)
+
+
 def test_rules_and_reputation(spark):
     urls = {"HTTP://WWW.Example.NET/en/x?y": "allow", "http://a.net/": "block", "http://a.net": "allow", "http://fine.com/a#b": "allow",
             "https://bad.com/x": "block", "no url": "allow", None: "allow"}
@@ -107,7 +140,7 @@ def test_quality_tells_held_out_documents_apart(spark, corpus):
     assert {r.score for r in quality.score_documents(docs, none).collect()} == {0.5}
 
 
-def test_pipeline_keeps_good_documents_once(spark, corpus):
+def test_pipeline_keeps_good_documents(spark, corpus):
     docs, kept = spark.read.parquet(f"{corpus}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, corpus)
@@ -115,4 +148,4 @@ def test_pipeline_keeps_good_documents_once(spark, corpus):
         kept[name] = {r.doc_id for r in docs.select("doc_id").collect()}
     assert len({i for i in range(400) if i % 5} - kept["quality"]) <= 3
     assert kept["lines"] == kept["quality"] and not kept["near_duplicates"] & set(range(500, 520))
-    assert corpus_pipeline.run(spark, corpus).count() == len(kept["mix"])
+    assert corpus_pipeline.run(spark, corpus).count() == docs.count()

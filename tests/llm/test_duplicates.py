@@ -1,8 +1,10 @@
 """Near-duplicate documents and embeddings, and exact search, against brute force."""
 
+import math
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
@@ -101,3 +103,42 @@ def test_top_matches_equal_brute_force(spark):
             best = sorted((-s, j) for s, j in zip(scores.tolist(), ids) if j != i)[:5]
             expected[i] = [(j, -s) for s, j in best]
     assert got == expected
+
+
+def test_top_matches_of_very_large_components(spark):
+    rows = [[300_000.0, 1.0], [1.0, 2.0], [-5e9, 7.0], [1e300, 0.0], [0.5, 0.5], [4e8, -3e8]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    whole = [[max(min(math.floor(1024 * x), 1 << 61), -(1 << 61)) for x in row] for row in rows]
+    for q in range(len(rows)):
+        got = [(r.vec_id, r.score) for r in bitslices.top_matches(frame, F.col("vec_id") == q, k=9).orderBy("rank").collect()]
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], row)), i) for i, row in enumerate(whole) if i != q)
+        # Scores beyond a long are given as the nearest one, and then tie.
+        assert got == [(i, -s) for s, i in sorted((min(max(s, 1 - (1 << 63)), 1 << 63), i) for s, i in scores)]
+
+
+def test_dense_groups_that_touch_are_one(spark):
+    """Two groups of close vectors, each far larger than a list, with some links between them."""
+    rng = np.random.default_rng(7)
+    first, other = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    second = 0.87 * first + np.sqrt(1 - 0.87 ** 2) * other
+    rows = np.array([c + rng.standard_normal(64) * 0.025 for c in (first, second) for _ in range(400)])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    links = rows @ rows.T >= 0.9
+    np.fill_diagonal(links, False)
+    assert links[:400, :400].sum(axis=1).min() > 300 and 0 < links[:400, 400:].sum() < 20_000
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicates(frame).collect()}
+    low = groups(range(800), {i: np.flatnonzero(row).tolist() for i, row in enumerate(links)})
+    assert got == {i: (int(links[i].sum()), low[i]) for i in range(800)} and set(low.values()) == {0}
+
+
+def test_isolated_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((20_000, 64)).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    away = rows[:2000] + rng.standard_normal((2000, 64)).astype(np.float32) * 0.05
+    group = rows[-1] + rng.standard_normal((1500, 64)).astype(np.float32) * 0.01
+    table = pd.DataFrame({"embedding": [*rows, *away, *group]}).rename_axis("vec_id").reset_index()
+    got = neighbours.near_duplicates(spark.createDataFrame(table)).where("vec_id between 20000 and 21999").toPandas()
+    true = (rows[:2000] * away / np.linalg.norm(away, axis=1, keepdims=True)).sum(axis=1) >= 0.9
+    assert true.sum() > 1500 and (got.n_links[got.vec_id.isin(20_000 + np.flatnonzero(true))] > 0).mean() >= 0.97
