@@ -36,8 +36,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def at_target_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """95 % of the words, each document once at most, as near the target shares as the sources allow."""
-    return mixing.mix(docs, mixing.document_levels(), mixing.WEIGHTS, budget_share=0.95, epochs=1, epoch=None)
+    """As many tokens as there are, as near the target shares as up to four readings of a source allow.
+
+    A document that is read several times comes several times.
+    """
+    return mixing.mix(docs, mixing.document_levels(), mixing.WEIGHTS, epoch=None)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
