@@ -82,7 +82,7 @@ def predict_features(spark: SparkSession, root: str, season: str | None = None)
 def current_gameweek(spark: SparkSession, root: str, season: str | None = None) -> DataFrame:
     """One row: the current gameweek in the newest usable payload of the season (0 if none)."""
     season = P.resolve_season(P.read_table(spark, root, "bootstrap_payloads"), season)
-    payloads = P.valid_bootstrap(spark, root).where(F.col("season") == season)
+    payloads = P.valid_bootstrap(spark, root, events=["id", "is_current"]).where(F.col("season") == season)
     newest = payloads.agg(F.max_by(P.current_event_of(F.col("p.events")), F.col("fetched_at")).alias("current"))
     return newest.select(F.coalesce("current", F.lit(0)).cast("bigint").alias("current"))
 

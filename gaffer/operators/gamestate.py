@@ -33,7 +33,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_calendar(spark: SparkSession, root: str) -> DataFrame:
     """One row per gameweek listed in each usable payload, with its array position."""
-    df = P.valid_bootstrap(spark, root).select("fetched_at", F.posexplode("p.events").alias("position", "e"))
+    df = P.valid_bootstrap(spark, root, events=["id", "is_current", "is_next", "deadline_time"]).select("fetched_at", F.posexplode("p.events").alias("position", "e"))
     return df.select(
         "fetched_at",
         F.col("e.id").try_cast("bigint").alias("event_id"),
@@ -46,7 +46,7 @@ def scan_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def current_event(spark: SparkSession, root: str) -> DataFrame:
     """The gameweek each usable payload saw as current: last flagged current, else 0."""
-    return P.valid_bootstrap(spark, root).select(
+    return P.valid_bootstrap(spark, root, events=["id", "is_current"]).select(
         "fetched_at", "season", P.current_event_of(F.col("p.events")).alias("current_event"))
 
 
@@ -57,7 +57,7 @@ def deadline_soon(spark: SparkSession, root: str, window: timedelta = timedelta(
     """
     secs = int(window.total_seconds())
     nxt = P.next_event_of(F.col("p.events"))
-    df = P.valid_bootstrap(spark, root).select("fetched_at", nxt.alias("n"))
+    df = P.valid_bootstrap(spark, root, events=["id", "is_next", "deadline_time"]).select("fetched_at", nxt.alias("n"))
     deadline = F.col("n.deadline_time").try_cast("timestamp")
     return df.select(
         "fetched_at",
@@ -69,21 +69,21 @@ def deadline_soon(spark: SparkSession, root: str, window: timedelta = timedelta(
 
 def list_player_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every player id in each usable payload, to fan out summary refreshes."""
-    return P.valid_bootstrap(spark, root).select(
+    return P.valid_bootstrap(spark, root, elements=["id"]).select(
         "fetched_at", "season", F.explode("p.elements.id").alias("id")).select(
         "fetched_at", "season", F.col("id").try_cast("bigint").alias("element"))
 
 
 def safe_names(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct display name with its search-safe form."""
-    names = P.valid_bootstrap(spark, root).select(F.explode("p.elements.web_name").alias("web_name"))
+    names = P.valid_bootstrap(spark, root, elements=["web_name"]).select(F.explode("p.elements.web_name").alias("web_name"))
     return names.where(F.col("web_name").isNotNull()).distinct().select(
         "web_name", safe_name(F.col("web_name")).alias("safe_web_name"))
 
 
-def _season_rows(spark: SparkSession, root: str, strict: bool, fields: list[str]) -> DataFrame:
+def season_rows(spark: SparkSession, root: str, strict: bool, fields: list[str]) -> DataFrame:
     """Snapshot rows with only ``fields`` typed, plus season and fetch time."""
-    payloads = P.valid_bootstrap(spark, root, strict=strict)
+    payloads = P.valid_bootstrap(spark, root, strict=strict, elements=["id", *fields])
     ex = payloads.select("season", "fetched_at", F.explode("p.elements").alias("e"))
     cols = [F.col("e.id").try_cast("bigint").alias("element")]
     for f in fields:
@@ -94,7 +94,7 @@ def _season_rows(spark: SparkSession, root: str, strict: bool, fields: list[str]
 
 def player_identity_across_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Each person's per-season id and name, linked through the stable ``code``."""
-    rows = _season_rows(spark, root, False, ["code", "web_name"]).where(F.col("code").isNotNull())
+    rows = season_rows(spark, root, False, ["code", "web_name"]).where(F.col("code").isNotNull())
     per = rows.groupBy("code", "season").agg(
         F.max_by(F.struct("element", "web_name"), F.col("fetched_at")).alias("s"))
     w = Window.partitionBy("code")
@@ -104,7 +104,7 @@ def player_identity_across_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def player_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every price change of a player between consecutive snapshots of a season."""
-    rows = _season_rows(spark, root, True, ["now_cost"])
+    rows = season_rows(spark, root, True, ["now_cost"])
     w = Window.partitionBy("season", "element").orderBy("fetched_at")
     prev = rows.withColumn("old_cost", F.lag("now_cost").over(w)).withColumn(
         "n", F.row_number().over(w))
@@ -115,7 +115,7 @@ def player_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def player_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of availability status or news text between consecutive snapshots."""
-    rows = _season_rows(spark, root, False, ["status", "news", "chance_of_playing_next_round"])
+    rows = season_rows(spark, root, False, ["status", "news", "chance_of_playing_next_round"])
     w = Window.partitionBy("season", "element").orderBy("fetched_at")
     prev = (rows.withColumn("old_status", F.lag("status").over(w))
                 .withColumn("old_news", F.lag("news").over(w))

@@ -30,7 +30,7 @@ def reject_reason(body: str = "body", arrays: tuple[str, ...] = ("history", "fix
     for a in arrays:
         shape = shape & F.col(f"p.{a}").isNotNull()
         none_present = none_present & F.col(f"p.{a}").isNull()
-    parses = F.json_object_keys(F.col(body)).isNotNull()
+    parses = P.is_json(F.col(body))
     reason = (F.when(F.col(body).isNull(), "null")
                .when(~parses, "unparsable")
                .when(F.col("p.detail").isNotNull() & none_present, "error_body")

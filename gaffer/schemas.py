@@ -92,6 +92,11 @@ def text_struct(fields) -> str:
     return "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
 
 
+def game_state(events=(), elements=()) -> str:
+    """DDL of a game-state body with only the named fields of its gameweeks and players."""
+    return f"events array<{text_struct(events or ['id'])}>, elements array<{text_struct(elements or ['id'])}>, detail string"
+
+
 BOOTSTRAP_DDL = (
     f"events array<{text_struct(EVENT_TYPES)}>, "
     f"elements array<{text_struct(['id'] + ELEMENT_FIELDS)}>, detail string"

@@ -47,6 +47,11 @@ def converts(text: Column, sql_type: str) -> Column:
     return text.isNull() | _try_cast(text, sql_type).isNotNull()
 
 
+def is_json(text: Column | str) -> Column:
+    """Whether a text is valid JSON of any kind, an object or not."""
+    return F.json_object_keys(text).isNotNull() | F.try_parse_json(text).isNotNull()
+
+
 def resolve_season(df: DataFrame, season: str | None) -> str:
     """The given season, or the latest one present.
 
@@ -61,19 +66,18 @@ def resolve_season(df: DataFrame, season: str | None) -> str:
 
 # ---------------------------------------------------------------- game state
 
-def parse_bootstrap(raw: DataFrame) -> DataFrame:
+def parse_bootstrap(raw: DataFrame, ddl: str = S.BOOTSTRAP_DDL) -> DataFrame:
     """Landed game-state rows with the body parsed into ``p``.
 
     Adds ``valid`` (the body is a JSON object whose ``events`` and ``elements``
     are arrays) and ``numbers_ok`` (every element's decimal text converts).
+    ``ddl`` may name fewer fields; only decimal fields among them are tested.
     """
-    p = F.from_json("body", S.BOOTSTRAP_DDL)
-    df = raw.withColumn("p", p)
+    df = raw.withColumn("p", F.from_json("body", ddl))
     valid = F.col("p.events").isNotNull() & F.col("p.elements").isNotNull()
-    numbers_ok = F.forall(
-        "p.elements",
-        lambda e: _all([converts(e[f], "double") for f in S.ELEMENT_DECIMALS]),
-    )
+    parsed = {f.name for f in df.schema["p"].dataType["elements"].dataType.elementType}
+    decimals = [f for f in S.ELEMENT_DECIMALS if f in parsed]
+    numbers_ok = F.forall("p.elements", lambda e: _all([converts(e[f], "double") for f in decimals])) if decimals else F.lit(True)
     return df.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
         "numbers_ok", F.coalesce(numbers_ok, F.lit(False)))
 
@@ -97,14 +101,19 @@ def next_event_of(events: Column) -> Column:
     return F.try_element_at(flagged, F.lit(1))
 
 
-def valid_bootstrap(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def valid_bootstrap(spark: SparkSession, root: str, strict: bool = False, events=None, elements=None) -> DataFrame:
     """Distinct usable game-state payloads: ``fetched_at, landed_at, season, p``.
 
     ``strict`` also requires every decimal text to convert, as snapshot
-    ingestion does.  Copies share ``fetched_at``, so that key removes them; the
-    season beside it lets a filter on the season reach the scan.
+    ingestion does.  ``events`` and ``elements`` name the fields to parse; with
+    either given, no others are read, save those that ``strict`` tests.  Copies
+    share ``fetched_at``, so that key removes them; the season beside it lets a
+    filter on the season reach the scan.
     """
-    df = parse_bootstrap(read_table(spark, root, "bootstrap_payloads"))
+    ddl = S.BOOTSTRAP_DDL
+    if events is not None or elements is not None:
+        ddl = S.game_state(events or (), dict.fromkeys([*(elements or ["id"]), *(S.ELEMENT_DECIMALS if strict else ())]))
+    df = parse_bootstrap(read_table(spark, root, "bootstrap_payloads"), ddl)
     # Deduplicate first and test afterwards: a filter placed before the
     # aggregate would be pushed into the scan and parse every body again.
     once = df.select("fetched_at", "landed_at", "season", "p", "valid", "numbers_ok").dropDuplicates(["fetched_at", "season"])
@@ -112,8 +121,8 @@ def valid_bootstrap(spark: SparkSession, root: str, strict: bool = False) -> Dat
     return once.where(cond).select("fetched_at", "landed_at", "season", "p")
 
 
-def snapshot_columns(e: Column, fetched_at: Column, current_event: Column, blocked=None) -> list[Column]:
-    """The 56 typed snapshot columns for one exploded element struct ``e``."""
+def snapshot_columns(e: Column, fetched_at: Column, current_event: Column, fields=S.ELEMENT_FIELDS) -> list[Column]:
+    """The typed snapshot columns for one exploded element struct ``e``: four and those of ``fields``, 56 in all."""
     from gaffer.functions.names import safe_name
 
     cols = [
@@ -122,7 +131,7 @@ def snapshot_columns(e: Column, fetched_at: Column, current_event: Column, block
         fetched_at.alias("datetime"),
         safe_name(e["web_name"]).alias("safe_web_name"),
     ]
-    for f in S.ELEMENT_FIELDS:
+    for f in fields:
         cols.append(_try_cast(e[f], S.ELEMENT_TYPES[f]).alias(f) if S.ELEMENT_TYPES[f] != "string"
                     else e[f].alias(f))
     return cols
@@ -152,11 +161,18 @@ def latest_snapshots(spark: SparkSession, root: str, season: str | None = None,
     Players missing from later payloads keep their last row.  ``max_by`` runs
     as a partial aggregate, so no single key's rows are gathered in one place.
     """
-    payloads = valid_bootstrap(spark, root, strict=strict)
-    if season:
-        payloads = payloads.where(F.col("season") == season)
-    rows = snapshot_rows(payloads)
     cols = columns or S.SNAPSHOT_COLUMNS
+    fields = [f for f in S.ELEMENT_FIELDS if f in cols or f == "web_name"]
+    ddl = S.game_state(["id", "is_current"], dict.fromkeys(["id", *fields, *(S.ELEMENT_DECIMALS if strict else ())]))
+    raw = read_table(spark, root, "bootstrap_payloads")
+    payloads = parse_bootstrap(raw.where(F.col("season") == season) if season else raw, ddl)
+    # Copies of a payload never win over each other, so they need not be removed first, and
+    # exploding nothing for unusable ones parses each body once.
+    usable = F.col("valid") & F.col("numbers_ok") if strict else F.col("valid")
+    items = payloads.select("season", "fetched_at", current_event_of(F.col("p.events")).alias("_cur"),
+                            F.explode(F.when(usable, F.col("p.elements"))).alias("e"))
+    typed_columns = snapshot_columns(F.col("e"), F.col("fetched_at"), F.col("_cur"), fields)
+    rows = items.select("season", *typed_columns)
     cols = [c for c in cols if c not in ("element",)]
     agg = rows.groupBy("season", "element").agg(
         F.max_by(F.struct(*cols), F.col("datetime")).alias("s"))

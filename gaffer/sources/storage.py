@@ -10,6 +10,7 @@ Layout under a table folder::
 
     <table>/<slot>/v=<stamp>/...   overwrite: the newest committed version wins
     <table>/batch=<stamp>/...      append: every committed batch counts
+    <table>/n=<number>/v=<stamp>/bucket=<b>/...   keyed state: the newest contents of each bucket count
 """
 
 from __future__ import annotations
@@ -76,6 +77,30 @@ def read_version(spark: SparkSession, table: str, slot: str = "all", schema=None
     return reader.parquet(versions[-1])
 
 
+def write_buckets(df: DataFrame, table: str, number: int) -> None:
+    """Publish new contents of some buckets of a table; ``df`` has a column ``bucket``, and other buckets stay.
+
+    ``number`` orders the writes.  A write that is repeated after a stop, with the
+    same number, replaces the first.
+    """
+    df.write.partitionBy("bucket").parquet(f"{table.rstrip('/')}/n={number:012d}/v={_stamp()}")
+
+
+def read_buckets(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest contents of every bucket, or those from before write ``before``."""
+    newest: dict[str, str] = {}
+    fs, p = _fs(spark, table)
+    numbers = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    for number in numbers:
+        if before is None or int(number.removeprefix("n=")) < before:
+            for version in _committed(spark, f"{table.rstrip('/')}/{number}", "v=")[-1:]:
+                folders = [s.getPath() for s in fs.listStatus(_fs(spark, version)[1]) if s.isDirectory()]
+                newest |= {f.getName(): f.toString() for f in folders}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*newest.values())
+
+
 def append(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as one more batch of an append-only table."""
     path = f"{table.rstrip('/')}/batch={_stamp()}"
