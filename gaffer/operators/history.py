@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaffer import schemas as S
 from gaffer.functions.flags import EARLY_HOUR, LATE_HOUR, kickoff_flags
 from gaffer.sources import payloads as P
+from gaffer.sources import storage as ST
 
 
 def _newest_any(spark: SparkSession, root: str, season: str) -> DataFrame:
@@ -49,7 +50,8 @@ def refresh_tables(spark: SparkSession, root: str, season: str | None = None):
     """
     season = P.resolve_season(P.read_table(spark, root, "summary_payloads"), season)
     newest = _newest_any(spark, root, season).withColumn("reason", reject_reason())
-    newest = newest.withColumn("season", F.lit(season))
+    # Three tables come from these rows: write them once rather than parse every summary three times.
+    newest = ST.staged(newest.withColumn("season", F.lit(season)).select("season", "element", "fetched_at", "p", "reason"), "summaries")
     good = newest.where(F.col("reason").isNull())
     history = P.history_rows(good).select(*P.HISTORY_TABLE_COLUMNS)
     fixtures = P.fixture_rows(good).select(*P.FIXTURE_TABLE_COLUMNS)
