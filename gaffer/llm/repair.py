@@ -22,7 +22,7 @@ from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaffer.llm.staging import staged
