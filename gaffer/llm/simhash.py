@@ -116,7 +116,11 @@ def anchors(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """All pairs ``(a, b)`` of the distinct fingerprints in column ``bits`` that differ in 1 to ``distance`` bits."""
+    """All pairs ``(a, b)`` of the distinct fingerprints in column ``bits`` that differ in 1 to ``distance`` bits.
+
+    There are many more anchors than fingerprints, which size estimates don't show:
+    the merge join keeps them from being broadcast.
+    """
 
     def sent(reach: int):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +134,7 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     home = prints.select("bits").mapInArrow(sent(0), "anchor long, bits long").withColumnRenamed("bits", "a")
     visits = prints.select("bits").mapInArrow(sent(distance), "anchor long, bits long").withColumnRenamed("bits", "b")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return home.join(visits, "anchor").where((F.col("a") < F.col("b")) & (apart <= distance)).select("a", "b")
+    return home.hint("merge").join(visits, "anchor").where((F.col("a") < F.col("b")) & (apart <= distance)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
@@ -145,11 +149,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     prints = staged(fingerprints(docs, key, text, shingle), "fingerprints")
     nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "nodes")
     pairs = close_fingerprints(nodes, distance)
+    # These tables grow with the documents, so none of them is broadcast.
+    nodes = nodes.hint("merge")
     links = pairs.join(nodes.select(F.col("bits").alias("a"), F.col("first_id").alias("x")), "a").join(
         nodes.select(F.col("bits").alias("b"), F.col("first_id").alias("y")), "b").select("x", "y")
     groups = connected_components(links, "x", "y").withColumnRenamed("id", "first_id")
     nodes = nodes.join(groups, "first_id", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(nodes, "bits").select(
+    return prints.join(nodes.hint("merge"), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -50,6 +50,15 @@ def test_simhash_equals_its_definition_and_finds_every_close_pair(spark):
     assert got == {i: (f"{bits[i]:016x}", expected[i]) for i in bits}
 
 
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark, capsys):
+    prints = spark.range(50).select(F.xxhash64("id").alias("bits"))
+    simhash.close_fingerprints(prints, 2).explain()
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
+    simhash.near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_anchors_of_close_fingerprints_always_meet():
     rng = np.random.default_rng(1)
     bits = rng.integers(-2**63, 2**63 - 1, 300)
