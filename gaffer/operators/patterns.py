@@ -57,7 +57,9 @@ def similar_sets(sets: DataFrame, least: int, agreeing: int = AGREEING) -> DataF
     Members are ordered from the rarest on.  Two sets of sizes m and n with that many
     in common agree in ``agreeing`` of the first m - least + agreeing and n - least +
     agreeing of them, so only sets with an equal combination of that many rare
-    members meet, and no large group gathers around a popular one.
+    members meet, and no large group gathers around a popular one.  Each set has
+    dozens of combinations, which size estimates don't show: the merge join keeps
+    them from being broadcast.
     """
     agreeing = min(agreeing, least)
     items = sets.select("set", F.explode("ids").alias("id"))
@@ -72,23 +74,24 @@ def similar_sets(sets: DataFrame, least: int, agreeing: int = AGREEING) -> DataF
     keyed = ordered.select("set", "ids", F.explode(keys).alias("key"))
     other = keyed.select(F.col("set").alias("b"), F.col("ids").alias("other"), "key")
     shared = F.size(F.array_intersect("ids", "other"))
-    return keyed.join(other, "key").where(F.col("set") < F.col("b")).select(
+    return keyed.hint("merge").join(other, "key").where(F.col("set") < F.col("b")).select(
         F.col("set").alias("a"), "b", shared.cast("bigint").alias("shared")).where(F.col("shared") >= least).distinct()
 
 
 def look_alike_managers(spark: SparkSession, root: str, least: int = 10) -> DataFrame:
     """Pairs of managers with at least ``least`` players in common, and how many; no pair is missed.
 
-    Managers with equal squads are compared with others once.
+    Managers with equal squads are compared with others once.  Tables with a row per
+    manager are never broadcast.
     """
     squads = ST.staged(current_squads(spark, root).where(F.size("ids") >= least), "squads")
     sets = ST.staged(squads.groupBy("ids").agg(F.min("entry").alias("set")), "sets")
-    owners = squads.join(sets, "ids").select("entry", "set", F.size("ids").cast("bigint").alias("size"))
+    owners = squads.join(sets.hint("merge"), "ids").select("entry", "set", F.size("ids").cast("bigint").alias("size"))
     pairs = similar_sets(sets, least)
-    of = lambda side: owners.select(F.col("set").alias(side), F.col("entry").alias(f"entry_{side}"))
+    of = lambda side: owners.select(F.col("set").alias(side), F.col("entry").alias(f"entry_{side}")).hint("merge")
     unlike = pairs.join(of("a"), "a").join(of("b"), "b").select(
         F.least("entry_a", "entry_b").alias("entry_a"), F.greatest("entry_a", "entry_b").alias("entry_b"), "shared")
-    equal = owners.join(owners.select("set", F.col("entry").alias("entry_b")), "set").where("entry < entry_b").select(
+    equal = owners.hint("merge").join(owners.select("set", F.col("entry").alias("entry_b")), "set").where("entry < entry_b").select(
         F.col("entry").alias("entry_a"), "entry_b", F.col("size").alias("shared"))
     return unlike.unionByName(equal)
 

@@ -49,3 +49,11 @@ def test_sets_of_any_size_meet(spark):
     expected = {(a, b, len(set(sets[a]) & set(sets[b]))) for a, b in combinations(range(200), 2) if len(set(sets[a]) & set(sets[b])) >= 9}
     assert {tuple(r) for r in patterns.similar_sets(frame, 9).collect()} == expected
     assert patterns.similar_sets(frame.where(F.lit(False)), 9).count() == 0
+
+
+def test_no_table_that_grows_with_the_managers_is_broadcast(spark, odd, capsys):
+    frame = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [2, 3, 4, 5])], "set long, ids array<long>")
+    patterns.similar_sets(frame, 3).explain()
+    patterns.look_alike_managers(spark, odd).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
